@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 # yyyy-MM-ddTHH:mm:ss with an optional fraction of 1 to 6 digits.
 ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_iso_local(text: Column) -> Column:
@@ -38,12 +41,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    return micros_between(_EPOCH, ts)
+    return micros_between(_epoch(), ts)
 
 
 def from_epoch_micros(us: Column) -> Column:
     """Inverse of :func:`epoch_micros`."""
-    return F.timestamp_add("MICROSECOND", us, _EPOCH)
+    return F.timestamp_add("MICROSECOND", us, _epoch())
 
 
 def ceil_to_seconds(ts: Column, seconds: int) -> Column:

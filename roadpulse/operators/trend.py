@@ -53,18 +53,21 @@ def _flag(c: Column) -> Column:
     return F.when(c, F.lit(1)).otherwise(F.lit(0))
 
 
-def state_series(
+_TICK_VALUES = ("v", "lvl", "s")
+
+
+def reduce_to_ticks(
     readings: DataFrame,
     order: Column,
     tick_seconds: int,
     time_col: str = "event_time",
     key: str = "location",
 ) -> DataFrame:
-    """Per tick (``tick``): ``locations``, ``high``, ``medium``, ``low``,
-    ``sum_vehicles``, ``n_speed`` and ``sum_speed`` over the state as of
-    the tick. A reading at time ``e`` belongs to every tick ``t >= e``.
-    Speeds are summed as decimals so the totals are exact; NaN speeds count
-    as missing."""
+    """One row per location and tick: the last vehicles, level and speed
+    in ``order`` among the location's readings of that tick, each with the
+    order key it came from (``<c>_ord``). A reading at time ``e`` belongs to
+    the first tick at or after ``e``. A partial aggregation, so hot
+    locations are reduced before the shuffle."""
     r = readings.filter(F.col(time_col).isNotNull() & F.col(key).isNotNull()).select(
         key,
         ceil_to_seconds(F.col(time_col), tick_seconds).alias("tick"),
@@ -73,13 +76,30 @@ def state_series(
         F.col("congestion_level").alias("lvl"),
         F.when(~F.isnan("current_speed"), F.col("current_speed")).cast(EXACT).alias("s"),
     )
-    per = r.groupBy(key, "tick").agg(
-        F.max_by("v", F.when(F.col("v").isNotNull(), F.col("_ord"))).alias("v"),
-        F.max_by("lvl", F.when(F.col("lvl").isNotNull(), F.col("_ord"))).alias("lvl"),
-        F.max_by("s", F.when(F.col("s").isNotNull(), F.col("_ord"))).alias("s"),
-    )
-    per = per.withColumn("day", floor_to_seconds(F.col("tick"), DAY_SECONDS))
-    per = running_last_non_null(per, key, "tick", "day", ["v", "lvl", "s"])
+    aggs = []
+    for c in _TICK_VALUES:
+        o = F.when(F.col(c).isNotNull(), F.col("_ord"))
+        aggs += [F.max_by(c, o).alias(c), F.max(o).alias(f"{c}_ord")]
+    return r.groupBy(key, "tick").agg(*aggs)
+
+
+def merge_ticks(stored: DataFrame, batch: DataFrame, key: str = "location") -> DataFrame:
+    """Merge two per-tick reductions; associative and idempotent, so a
+    stream can fold micro-batches into a stored table in any split."""
+    both = stored.unionByName(batch)
+    aggs = []
+    for c in _TICK_VALUES:
+        o = F.when(F.col(c).isNotNull(), F.col(f"{c}_ord"))
+        aggs += [F.max_by(c, o).alias(c), F.max(o).alias(f"{c}_ord")]
+    return both.groupBy(key, "tick").agg(*aggs)
+
+
+def series_from_ticks(per: DataFrame, tick_seconds: int, key: str = "location") -> DataFrame:
+    """Per tick (``tick``): ``locations``, ``high``, ``medium``, ``low``,
+    ``sum_vehicles``, ``n_vehicles``, ``n_speed`` and ``sum_speed`` over the
+    state as of the tick, from a per-tick reduction."""
+    per = per.select(key, "tick", *_TICK_VALUES).withColumn("day", floor_to_seconds(F.col("tick"), DAY_SECONDS))
+    per = running_last_non_null(per, key, "tick", "day", list(_TICK_VALUES))
     per = with_neighbour(per, key, "tick", "day", ["v_ff", "lvl_ff", "s_ff"], "prev")
     p = F.col("prev")
     zero = F.lit(0).cast(SUM_DECIMAL)
@@ -106,6 +126,28 @@ def state_series(
     return running_totals(filled, "tick", "day", cols)
 
 
+def state_series(
+    readings: DataFrame,
+    order: Column,
+    tick_seconds: int,
+    time_col: str = "event_time",
+    key: str = "location",
+) -> DataFrame:
+    """State totals at every tick from the earliest to the latest reading;
+    speeds and estimates are summed as decimals so the totals are exact.
+    NaN speeds count as missing."""
+    return series_from_ticks(reduce_to_ticks(readings, order, tick_seconds, time_col, key), tick_seconds, key)
+
+
+def trend_from_series(s: DataFrame) -> DataFrame:
+    return s.select(
+        F.col("tick").alias("time"),
+        exact_mean_rounded(F.col("sum_vehicles"), F.col("n_vehicles"), 1).alias("avg_vehicles"),
+        exact_mean_rounded(F.col("sum_speed"), F.col("n_speed"), 1).alias("avg_speed_kmh"),
+        F.col("locations").cast("long").alias("locations"),
+    )
+
+
 def exact_mean_rounded(total: Column, count: Column, digits: int) -> Column:
     """``total / count`` computed in decimal and rounded half to even; null
     when ``count`` is 0."""
@@ -121,13 +163,7 @@ def network_trend(readings: DataFrame, order: Column, tick_seconds: int = 10) ->
     """``time, avg_vehicles, avg_speed_kmh, locations`` at every tick from
     the first at or after the earliest reading to the first at or after the
     latest; both means rounded to 1 decimal, ties to even."""
-    s = state_series(readings, order, tick_seconds)
-    return s.select(
-        F.col("tick").alias("time"),
-        exact_mean_rounded(F.col("sum_vehicles"), F.col("n_vehicles"), 1).alias("avg_vehicles"),
-        exact_mean_rounded(F.col("sum_speed"), F.col("n_speed"), 1).alias("avg_speed_kmh"),
-        F.col("locations").cast("long").alias("locations"),
-    )
+    return trend_from_series(state_series(readings, order, tick_seconds))
 
 
 def level_mix(readings: DataFrame, order: Column, tick_seconds: int = 3600) -> DataFrame:

@@ -1,0 +1,43 @@
+"""Per-message-value state for dropping replays in a stream.
+
+The group function runs in Python workers. It depends on pandas only and
+this module is pickled by value, so workers need no copy of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+OUTPUT_SCHEMA = "msg_partition int, msg_offset long, msg_ts timestamp_ntz, msg_value binary"
+STATE_SCHEMA = "last_ts timestamp"
+WINDOW = pd.Timedelta(hours=1)
+
+
+def drop_recent_copies(key, pdfs, state):
+    """Rows of one message value in arrival order: a row is kept unless an
+    earlier copy arrived at most one hour before it. The state holds the
+    arrival time of the newest copy seen and times out an hour later."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    last = pd.Timestamp(state.get[0]) if state.exists else None
+    for pdf in pdfs:
+        pdf = pdf.sort_values(["msg_ts", "msg_partition", "msg_offset"])
+        keep = []
+        for ts in pdf["_ts"]:
+            ts = pd.Timestamp(ts)
+            keep.append(last is None or ts - last > WINDOW)
+            if last is None or ts > last:
+                last = ts
+        out = pdf[keep]
+        if len(out):
+            yield out[["msg_partition", "msg_offset", "msg_ts", "msg_value"]]
+    if last is not None:
+        state.update((last.to_pydatetime(),))
+        state.setTimeoutTimestamp(int((last + WINDOW).timestamp() * 1000) + 1)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
