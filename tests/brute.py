@@ -237,7 +237,7 @@ def round_fraction(q, digits):
 
 def trend(rows, order, time_of, tick_seconds):
     """State means at every tick by simulation over time-sorted rows."""
-    timed = [(time_of(r), order(r), r) for r in rows if time_of(r) is not None]
+    timed = [(time_of(r), order(r), r) for r in rows if time_of(r) is not None and r["location"] is not None]
     if not timed:
         return []
     timed.sort(key=lambda x: x[1])
@@ -272,3 +272,47 @@ def trend(rows, order, time_of, tick_seconds):
         out.append((t, round_fraction(vm, 1), round_fraction(sm, 1), len(state)))
         t += step
     return out
+
+
+def triage(status, body):
+    """(reason, current, freeflow, confidence) for one provider response."""
+    if status is None:
+        return "other", None, None, None
+    if status >= 400:
+        return "http_error", None, None, None
+    if body is None:
+        return "other", None, None, None
+    try:
+        obj = json.loads(body, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return "other", None, None, None
+    if not isinstance(obj, dict):
+        return "other", None, None, None
+    if "flowSegmentData" not in obj:
+        return "missing_key", None, None, None
+    seg = obj["flowSegmentData"]
+    if not isinstance(seg, dict):
+        return "other", None, None, None
+    if "currentSpeed" not in seg or "freeFlowSpeed" not in seg:
+        return "missing_key", None, None, None
+    cur, ff = seg["currentSpeed"], seg["freeFlowSpeed"]
+    for v in (cur, ff):
+        if isinstance(v, bool) or not isinstance(v, (int, float)):
+            return "other", None, None, None
+    conf = seg.get("confidence", 1.0)
+    if isinstance(conf, bool) or not isinstance(conf, (int, float)):
+        conf = None
+    return None, float(cur), float(ff), None if conf is None else float(conf)
+
+
+def derive(cur, ff):
+    """The producer's rule in Python doubles: (ratio, level, vehicles)."""
+    ratio = cur / ff if ff > 0 else 1.0
+    ratio = max(0.0, min(1.0, ratio))
+    if cur < 12 or ratio < 0.60:
+        lvl = "HIGH"
+    elif cur < 20 or ratio < 0.80:
+        lvl = "MEDIUM"
+    else:
+        lvl = "LOW"
+    return round(ratio, 3), lvl, int(50 + (1 - ratio) * 450)
