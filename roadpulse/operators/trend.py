@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadpulse.config import HIGH, LOW, MEDIUM, TREND_POINTS
 from roadpulse.functions.timefmt import ceil_to_seconds, floor_to_seconds
 from roadpulse.operators.kpis import EXACT
-from roadpulse.operators.sequence import running_last_non_null, running_totals, with_neighbour
+from roadpulse.operators.sequence import fill_and_previous, running_totals
 
 DAY_SECONDS = 86_400
 SUM_DECIMAL = "decimal(38,12)"
@@ -99,21 +99,26 @@ def series_from_ticks(per: DataFrame, tick_seconds: int, key: str = "location")
     ``sum_vehicles``, ``n_vehicles``, ``n_speed`` and ``sum_speed`` over the
     state as of the tick, from a per-tick reduction."""
     per = per.select(key, "tick", *_TICK_VALUES).withColumn("day", floor_to_seconds(F.col("tick"), DAY_SECONDS))
-    per = running_last_non_null(per, key, "tick", "day", list(_TICK_VALUES))
-    per = with_neighbour(per, key, "tick", "day", ["v_ff", "lvl_ff", "s_ff"], "prev")
-    p = F.col("prev")
+    per = fill_and_previous(per, key, "tick", "day", list(_TICK_VALUES))
     zero = F.lit(0).cast(SUM_DECIMAL)
+
+    def now(c: str) -> Column:
+        return F.col(f"{c}_ff")
+
+    def before(c: str) -> Column:
+        return F.col(f"{c}_prev")
+
     deltas = per.select(
         "tick",
         F.col("day"),
-        _flag(p.isNull()).alias("locations"),
-        (_flag(F.col("lvl_ff") == HIGH) - _flag(p["lvl_ff"] == HIGH)).alias("high"),
-        (_flag(F.col("lvl_ff") == MEDIUM) - _flag(p["lvl_ff"] == MEDIUM)).alias("medium"),
-        (_flag(F.col("lvl_ff") == LOW) - _flag(p["lvl_ff"] == LOW)).alias("low"),
-        (F.coalesce(F.col("v_ff"), zero) - F.coalesce(p["v_ff"], zero)).cast(SUM_DECIMAL).alias("sum_vehicles"),
-        (F.coalesce(F.col("s_ff"), zero) - F.coalesce(p["s_ff"], zero)).cast(SUM_DECIMAL).alias("sum_speed"),
-        (_flag(F.col("s_ff").isNotNull()) - _flag(p["s_ff"].isNotNull())).alias("n_speed"),
-        (_flag(F.col("v_ff").isNotNull()) - _flag(p["v_ff"].isNotNull())).alias("n_vehicles"),
+        _flag(~F.col("has_prev")).alias("locations"),
+        (_flag(now("lvl") == HIGH) - _flag(before("lvl") == HIGH)).alias("high"),
+        (_flag(now("lvl") == MEDIUM) - _flag(before("lvl") == MEDIUM)).alias("medium"),
+        (_flag(now("lvl") == LOW) - _flag(before("lvl") == LOW)).alias("low"),
+        (F.coalesce(now("v"), zero) - F.coalesce(before("v"), zero)).cast(SUM_DECIMAL).alias("sum_vehicles"),
+        (F.coalesce(now("s"), zero) - F.coalesce(before("s"), zero)).cast(SUM_DECIMAL).alias("sum_speed"),
+        (_flag(now("s").isNotNull()) - _flag(before("s").isNotNull())).alias("n_speed"),
+        (_flag(now("v").isNotNull()) - _flag(before("v").isNotNull())).alias("n_vehicles"),
     )
     cols = ["locations", "high", "medium", "low", "sum_vehicles", "sum_speed", "n_speed", "n_vehicles"]
     per_tick = deltas.groupBy("tick", "day").agg(*[F.sum(c).alias(c) for c in cols])

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.config import READING_FIELDS
+from roadpulse.functions.materialize import with_computed_once
 
 NUMERIC_FIELDS = ("vehicles", "current_speed", "freeflow_speed", "ratio", "confidence")
 TEXT_FIELDS = ("location", "congestion_level", "timestamp")
@@ -76,26 +77,39 @@ def _parsed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     path, so the join neither drops nor multiplies lines; AQE turns it into
     a broadcast join when the file list is small."""
     readable = files.filter(file_outcome_before_content(files).isNull()).select("file_path", "modified_ts")
-    cells = F.from_csv(F.col("line"), _CELL_SCHEMA, _CSV_OPTIONS)
-    return lines.join(readable, "file_path", "inner").select(
+    joined = lines.join(readable, "file_path", "inner")
+    split = with_computed_once(
+        joined,
+        ["file_path", "line_no", "modified_ts"],
+        _c=F.from_csv(F.col("line"), _CELL_SCHEMA, _CSV_OPTIONS),
+    )
+    return split.select(
         "file_path",
         "line_no",
         "modified_ts",
-        F.array(*[cells[f"c{i}"] for i in range(MAX_CELLS)]).alias("cells"),
-        cell_count(F.col("line")).alias("n_cells"),
+        F.array(*[F.col("_c")[f"c{i}"] for i in range(MAX_CELLS)]).alias("cells"),
     )
 
 
-def _headers(parsed: DataFrame) -> DataFrame:
-    """One row per file whose first line names a ``location`` column."""
-    return parsed.filter(
-        (F.col("line_no") == 1) & F.array_contains(F.col("cells"), F.lit("location"))
-    ).select("file_path", F.col("cells").alias("header"))
+def _readable_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    readable = files.filter(file_outcome_before_content(files).isNull()).select("file_path")
+    return lines.join(readable, "file_path", "left_semi")
+
+
+def _headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per file whose first line names a ``location`` column. Only
+    first lines are split here."""
+    first = _readable_lines(files, lines.filter(F.col("line_no") == 1))
+    cells = F.from_csv(F.col("line"), _CELL_SCHEMA, _CSV_OPTIONS)
+    heads = first.select("file_path", F.array(*[cells[f"c{i}"] for i in range(MAX_CELLS)]).alias("header"))
+    return heads.filter(F.array_contains(F.col("header"), F.lit("location")))
 
 
-def _wide_headerless(parsed: DataFrame, headers: DataFrame) -> DataFrame:
-    wide = parsed.filter(F.col("n_cells") > MAX_CELLS).groupBy("file_path").agg(F.count(F.lit(1)).alias("_w"))
-    return wide.join(headers, "file_path", "left_anti").select("file_path")
+def _wide_headerless(files: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Headerless files with a line of more than 8 cells; cells are
+    counted without splitting the line."""
+    wide = _readable_lines(files, lines).filter(cell_count(F.col("line")) > MAX_CELLS).select("file_path").distinct()
+    return wide.join(headers, "file_path", "left_anti")
 
 
 def load_log_readings(files: DataFrame, lines: DataFrame, keep_file_time: bool = False) -> DataFrame:
@@ -106,10 +120,10 @@ def load_log_readings(files: DataFrame, lines: DataFrame, keep_file_time: bool =
     trailing cells and empty cells are null; text is kept exactly. Rows
     whose vehicles is not a number are dropped.
     """
-    parsed = _parsed_lines(files, lines)
-    headers = _headers(parsed)
-    bad = _wide_headerless(parsed, headers)
-    data = parsed.join(headers, "file_path", "left").join(bad, "file_path", "left_anti")
+    headers = _headers(files, lines)
+    bad = _wide_headerless(files, lines, headers)
+    parsed = _parsed_lines(files, lines.join(bad, "file_path", "left_anti"))
+    data = parsed.join(headers, "file_path", "left")
     data = data.filter(~(F.col("header").isNotNull() & (F.col("line_no") == 1)))
 
     def cell(name: str, pos: int) -> Column:
@@ -131,8 +145,7 @@ def load_log_readings(files: DataFrame, lines: DataFrame, keep_file_time: bool =
 def bad_log_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Files that would be read but are skipped for their content: a
     headerless file with a line of more than 8 cells."""
-    parsed = _parsed_lines(files, lines)
-    bad = _wide_headerless(parsed, _headers(parsed))
+    bad = _wide_headerless(files, lines, _headers(files, lines))
     counts = lines.join(bad, "file_path", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
     return counts.select("file_path", F.lit(TOO_MANY_COLUMNS).alias("reason"), "lines")
 
@@ -140,9 +153,9 @@ def bad_log_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 def log_file_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per file: whether the load uses it and why not, its row
     count and whether it has a header."""
-    parsed = _parsed_lines(files, lines)
-    headers = _headers(parsed).select("file_path", F.lit(True).alias("_hdr"))
-    bad = _wide_headerless(parsed, _headers(parsed)).select("file_path", F.lit(True).alias("_bad"))
+    found = _headers(files, lines)
+    headers = found.select("file_path", F.lit(True).alias("_hdr"))
+    bad = _wide_headerless(files, lines, found).select("file_path", F.lit(True).alias("_bad"))
     rows = (
         load_log_readings(files, lines)
         .groupBy("file_path")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from roadpulse.config import DEFAULT_THRESHOLDS, READING_FIELDS, Thresholds
 from roadpulse.functions.congestion import congestion_level
+from roadpulse.functions.materialize import with_computed_once
 from roadpulse.functions.timefmt import parse_iso_local
 from roadpulse.schemas import READING_SCHEMA
 
@@ -39,9 +40,13 @@ CLASSIFIED_COLUMNS = MESSAGE_KEY + READING_FIELDS
 def decode_value(value: Column) -> Column:
     """Decode a binary message value to a struct of the eight reading fields
     plus ``is_object``. Anything that is not a JSON object gives all fields
-    null."""
+    null. (For whole relations prefer :func:`decode_messages`, which parses
+    each value exactly once.)"""
     text = value.cast("string")
-    parsed = F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS)
+    return _fields_from_parse(F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS), text)
+
+
+def _fields_from_parse(parsed: Column, text: Column) -> Column:
     is_object = (
         F.is_valid_utf8(text)
         & parsed.isNotNull()
@@ -67,11 +72,18 @@ def reject_reason(d: Column) -> Column:
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages with their decoded fields and reject reason.
 
-    The decode runs once per row inside one projection; later filters and
-    projections refer to its output columns, so the JSON is not reparsed.
+    The JSON parse runs once per row (see
+    :mod:`roadpulse.functions.materialize`); later filters and projections
+    read its output, so the value is never reparsed.
     """
-    d = decode_value(F.col("msg_value")).alias("_d")
-    base = messages.select(*MESSAGE_KEY, *keep, d)
+    text = F.col("msg_value").cast("string")
+    parsed = with_computed_once(
+        messages,
+        [*MESSAGE_KEY, *keep],
+        _p=F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS),
+        _t=text,
+    )
+    base = parsed.select(*MESSAGE_KEY, *keep, _fields_from_parse(F.col("_p"), F.col("_t")).alias("_d"))
     return base.select(
         *MESSAGE_KEY,
         *keep,

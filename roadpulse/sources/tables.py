@@ -8,11 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.schemas import TABLE_SCHEMAS
 
+# Tables whose rows carry text that is parsed per row (JSON or CSV).
+PARSED_TABLES = ("traffic_messages", "flow_responses", "log_lines")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing dominates the cost of the message, response and log tables,
+    and a file with a single row group is read by one task, so its parse
+    would run on one core. Only then is the scan repartitioned round-robin;
+    a large input already has more splits than cores and is left as it is,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one parquet table. Known tables are read with their declared
     schema so that a drifting file fails loudly instead of silently
@@ -21,4 +39,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_small_scan(df) if name in PARSED_TABLES else df
