@@ -187,6 +187,40 @@ def log_order_key(event_time: str = "event_time") -> Column:
     )
 
 
+def _local_form(uri: str) -> str:
+    """``file:///x`` and ``file:/x`` both name ``/x``; other schemes stay."""
+    import re
+
+    return re.sub(r"^file:/+", "/", uri)
+
+
+def _same_path(c: Column) -> Column:
+    return F.regexp_replace(c, r"^file:/+", "/")
+
+
+def _list_files(spark: SparkSession, fs, path, root: str) -> DataFrame:
+    """File metadata under ``path`` (recursive), empty files included.
+    Spark's file sources skip zero-length files, so the listing comes from
+    the file system, as the planner's own file index does; only paths,
+    sizes and times pass through the driver, never content."""
+    rows = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.startswith("_") or name.startswith("."):
+            continue
+        full = _local_form(st.getPath().toString())
+        rows.append((full, full.replace(root, "", 1), int(st.getLen()), int(st.getModificationTime())))
+    df = spark.createDataFrame(rows, "abs_path string, file_path string, size_bytes long, mtime_ms long")
+    return df.select(
+        "abs_path",
+        "file_path",
+        "size_bytes",
+        F.timestamp_millis(F.col("mtime_ms")).cast("timestamp_ntz").alias("modified_ts"),
+    )
+
+
 def scan_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Build ``(log_files, log_lines)`` from real log folders.
 
@@ -205,35 +239,26 @@ def scan_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
             spark.createDataFrame([], LOG_FILE_SCHEMA),
             spark.createDataFrame([], LOG_LINE_SCHEMA),
         )
-    root = fs.makeQualified(jvm_path).toString().rstrip("/") + "/"
+    root = _local_form(fs.makeQualified(jvm_path).toString()).rstrip("/") + "/"
+    rel = F.replace(_same_path(F.col("abs_path")), F.lit(root), F.lit(""))
+    listing = _list_files(spark, fs, jvm_path, root).filter(~F.col("file_path").contains("_spark_metadata"))
+    commits = committed_files(spark, folder.rstrip("/") + "/output")
+    commits = commits.withColumn("abs_path", _same_path(F.col("abs_path")))
+    files = listing.join(commits, "abs_path", "left").select(
+        "file_path",
+        "size_bytes",
+        "modified_ts",
+        F.col("batch_id"),
+        F.when(F.col("file_path").startswith("output/"), F.coalesce(F.col("committed"), F.lit(False))).alias(
+            "committed"
+        ),
+    )
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "[!_.]*")
-        .text(folder)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("abs_path"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_ts"),
-        )
-        .withColumn("file_path", F.replace(F.col("abs_path"), F.lit(root), F.lit("")))
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="[!_.]*")
+        .select("value", F.col("_metadata.file_path").alias("abs_path"))
+        .withColumn("file_path", rel)
         .filter(~F.col("file_path").contains("_spark_metadata"))
     )
-    commits = committed_files(spark, folder.rstrip("/") + "/output")
-    files = (
-        raw.select("file_path", "abs_path", "size_bytes", "modified_ts")
-        .join(commits, "abs_path", "left")
-        .select(
-            "file_path",
-            "size_bytes",
-            "modified_ts",
-            F.col("batch_id"),
-            F.when(F.col("file_path").startswith("output/"), F.coalesce(F.col("committed"), F.lit(False))).alias(
-                "committed"
-            ),
-        )
-    )
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = raw.filter(F.col("value") != F.lit("")).select(
         "file_path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
