@@ -264,3 +264,12 @@ def scan_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         "file_path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
     ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     return files, lines
+
+
+def union_log_sources(*sources: DataFrame) -> DataFrame:
+    """Concatenate reading relations from separate sources by column name,
+    filling columns a source lacks with nulls and keeping duplicates."""
+    out = sources[0]
+    for s in sources[1:]:
+        out = out.unionByName(s, allowMissingColumns=True)
+    return out
