@@ -8,7 +8,7 @@ import datetime as dt
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal, ROUND_HALF_EVEN
 from fractions import Fraction
 
@@ -316,3 +316,38 @@ def derive(cur, ff):
     else:
         lvl = "LOW"
     return round(ratio, 3), lvl, int(50 + (1 - ratio) * 450)
+
+
+def state_ticks(rows, order, time_of, tick_seconds, first_tick=None):
+    """Per tick: (tick, high, medium, low, locations, speed mean, vehicle
+    mean) of the state as of the tick, by simulation."""
+    timed = sorted(((time_of(r), order(r), r) for r in rows if time_of(r) is not None and r["location"] is not None),
+                   key=lambda x: x[1])
+    if not timed:
+        return []
+    epoch = dt.datetime(1970, 1, 1)
+    step = tick_seconds * 1_000_000
+
+    def ceil_tick(t):
+        us = (t - epoch) // dt.timedelta(microseconds=1)
+        return epoch + dt.timedelta(microseconds=-((-us) // step) * step)
+
+    lo = ceil_tick(timed[0][0]) if first_tick is None else first_tick(timed[0][0])
+    hi = ceil_tick(max(t for t, _, _ in timed))
+    state, out, i, t = {}, [], 0, lo
+    while t <= hi:
+        while i < len(timed) and timed[i][0] <= t:
+            r = timed[i][2]
+            s = state.setdefault(r["location"], {})
+            for c in ("vehicles", "current_speed", "congestion_level"):
+                v = r[c]
+                if v is not None and not (isinstance(v, float) and math.isnan(v)):
+                    s[c] = v
+            i += 1
+        levels = Counter(s.get("congestion_level") for s in state.values())
+        sm = exact_mean([s.get("current_speed") for s in state.values()])
+        vm = exact_mean([s.get("vehicles") for s in state.values()])
+        out.append((t, levels["HIGH"], levels["MEDIUM"], levels["LOW"], len(state),
+                    None if sm is None else float(sm), None if vm is None else float(vm)))
+        t += dt.timedelta(microseconds=step)
+    return out
