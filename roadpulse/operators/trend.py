@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadpulse.config import HIGH, LOW, MEDIUM, TREND_POINTS
 from roadpulse.functions.timefmt import ceil_to_seconds, floor_to_seconds
 from roadpulse.operators.kpis import EXACT
+from roadpulse.session import reuse
 from roadpulse.operators.sequence import fill_and_previous, running_totals
 
 DAY_SECONDS = 86_400
@@ -98,7 +99,7 @@ def series_from_ticks(per: DataFrame, tick_seconds: int, key: str = "location")
     """Per tick (``tick``): ``locations``, ``high``, ``medium``, ``low``,
     ``sum_vehicles``, ``n_vehicles``, ``n_speed`` and ``sum_speed`` over the
     state as of the tick, from a per-tick reduction."""
-    per = per.select(key, "tick", *_TICK_VALUES).withColumn("day", floor_to_seconds(F.col("tick"), DAY_SECONDS))
+    per = reuse(per.select(key, "tick", *_TICK_VALUES).withColumn("day", floor_to_seconds(F.col("tick"), DAY_SECONDS)))
     per = fill_and_previous(per, key, "tick", "day", list(_TICK_VALUES))
     zero = F.lit(0).cast(SUM_DECIMAL)
 

@@ -32,6 +32,7 @@ from roadpulse.sources.messages import (
     with_event_time,
 )
 from roadpulse.sources.messages import invalid_messages as invalid_op
+from roadpulse.session import reuse
 from roadpulse.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = tuple(f for f in READING_FIELDS if f != "location")
@@ -129,9 +130,11 @@ def late_messages(spark: SparkSession, data_dir: str, threshold_seconds: float =
 
 
 def delivery_delay_daily(spark: SparkSession, data_dir: str, late_seconds: float = 300.0) -> DataFrame:
-    r = timed_readings(spark, data_dir).select(
-        F.to_date("event_time").alias("day"),
-        seconds_between(F.col("event_time"), F.col("msg_ts")).alias("delay"),
+    r = reuse(
+        timed_readings(spark, data_dir).select(
+            F.to_date("event_time").alias("day"),
+            seconds_between(F.col("event_time"), F.col("msg_ts")).alias("delay"),
+        )
     )
     counts = r.groupBy("day").agg(
         F.count(F.lit(1)).alias("readings"),

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -48,3 +48,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder for one run of a job under the shared root; never reused,
     so a run never sees files of another."""
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute a relation that several branches of one plan read exactly
+    once: it is written to the shared checkpoint folder and read back, which
+    also cuts its lineage. Use it where a plan forks after an expensive
+    step (parsing every message, for example) so that the step does not run
+    once per branch."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
