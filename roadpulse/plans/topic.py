@@ -21,7 +21,6 @@ from roadpulse.operators.dedup import dedup_messages as dedup_op
 from roadpulse.operators.dedup import first_deliveries
 from roadpulse.operators.kpis import EXACT
 from roadpulse.operators.latest import latest_values
-from roadpulse.operators.markers import map_markers
 from roadpulse.operators.ranks import nearest_rank
 from roadpulse.operators.trend import exact_mean, level_mix, network_trend, state_series
 from roadpulse.sources.messages import (
@@ -417,15 +416,3 @@ def location_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed_sites = sites.withColumn("_k", normalized_name(F.col("site_location")))
     j = unknown.withColumn("_k", normalized_name(F.col("location"))).join(keyed_sites, "_k", "inner")
     return j.select("location", "site_location", "readings")
-
-
-def stream_snapshot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Markers over the topic snapshot (what the live view draws)."""
-    return map_markers(latest_snapshot(spark, data_dir), read_table(spark, data_dir, "sites"))
-
-
-def snapshot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roadpulse.operators.kpis import network_kpis
-
-    return network_kpis(latest_snapshot(spark, data_dir))
-
