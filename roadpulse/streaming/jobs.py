@@ -39,6 +39,10 @@ from roadpulse.streaming.sinks import CSV_LOG_OPTIONS, kafka_sink_options
 SNAPSHOT_COLUMNS = tuple(f for f in READING_FIELDS if f != "location")
 LOG_KEY_COLUMNS = MESSAGE_KEY
 
+# The live view refreshes every 10 seconds; pass this as ``trigger`` for
+# live runs. Without a trigger a job runs to the end of its input.
+LIVE_TRIGGER = {"processingTime": f"{TICK_SECONDS} seconds"}
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -168,6 +172,7 @@ def start_live_snapshot(
     topic order key, so late readings never overwrite newer ones and
     replays change nothing). After each batch the whole state table, the
     network indicators and the map markers are written, keyed by batch id.
+    Live runs refresh with :data:`LIVE_TRIGGER`.
     """
     spark = messages.sparkSession
     readings = classify_messages(messages, keep=("msg_ts",))
@@ -404,7 +409,7 @@ def start_log_snapshot(
     complete) and ``files`` the file list with commit state. Each batch
     loads only its own files, merges them into the stored snapshot by the
     log order key, and rewrites the status table, indicators, markers and
-    the next trend point."""
+    the next trend point. Live runs refresh with :data:`LIVE_TRIGGER`."""
     spark = lines.sparkSession
     cols = [f for f in READING_FIELDS if f != "location"]
     state_dir = os.path.join(folder, "state")
