@@ -22,7 +22,9 @@ from roadpulse.operators.history import level_alerts
 from roadpulse.operators.kpis import network_kpis
 from roadpulse.operators.latest import merge_latest, snapshot_with_order
 from roadpulse.operators.markers import map_markers
-from roadpulse.operators.trend import merge_ticks, reduce_to_ticks, series_from_ticks, trend_from_series
+from roadpulse.functions.timefmt import floor_to_seconds
+from roadpulse.operators.trend import DAY_SECONDS, merge_ticks, reduce_to_ticks, series_from_ticks, trend_from_series
+from roadpulse.session import reuse
 from roadpulse.operators.dedup import first_deliveries
 from roadpulse.sources import logs
 from roadpulse.sources.messages import (
@@ -217,6 +219,24 @@ def read_live_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return k.filter(F.col("batch_id") == newest).drop("batch_id")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def _read_days(spark: SparkSession, path: str, schema: T.StructType, cond) -> DataFrame:
+    """Rows of a day-partitioned table whose ``day`` satisfies ``cond``
+    (partition pruning keeps the read to those days)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).filter(cond)
+
+
+def _overwrite_days(df: DataFrame, path: str) -> None:
+    """Replace only the day partitions present in ``df``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
 def start_live_trend(
     messages: DataFrame,
     folder: str,
@@ -224,27 +244,82 @@ def start_live_trend(
     tick_seconds: int = TICK_SECONDS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Fold each micro-batch into a stored per-location, per-tick reduction
-    and rewrite the trend table keyed by tick. The reduction holds one row
-    per location and active tick, not the readings; a late reading changes
-    its own tick and so revises every later point."""
+    """Maintain the network trend table, keyed by tick, from the reading
+    stream.
+
+    Three day-partitioned tables are kept: the per-location, per-tick
+    reduction (``ticks``), each location's last values per day
+    (``day_last``) and the trend itself. A micro-batch whose earliest tick
+    falls on day D changes the trend from D on only, so each batch:
+
+    1. merges its reduction into the tick partitions it touches;
+    2. rewrites ``day_last`` for those days;
+    3. takes every location's state before D from ``day_last`` (one row per
+       location and earlier day, no tick rows), and
+    4. recomputes the trend for days D onward from that base state and the
+       tick rows of those days, replacing those trend partitions.
+
+    The work per batch grows with the days since its earliest reading (late
+    readings reach back at most the stream's lateness), not with history.
+    Merges are idempotent, so a retried batch leaves the tables unchanged.
+    """
     spark = messages.sparkSession
     readings = classify_messages(messages, keep=("msg_ts",))
     ticks_dir = os.path.join(folder, "ticks")
-    probe = reduce_to_ticks(with_event_time(readings).limit(0), topic_order_key(), tick_seconds)
-    schema = probe.schema
+    last_dir = os.path.join(folder, "day_last")
+    trend_dir = os.path.join(folder, "trend")
+    day = floor_to_seconds(F.col("tick"), DAY_SECONDS)
+    probe = reduce_to_ticks(with_event_time(readings).limit(0), topic_order_key(), tick_seconds).withColumn("day", day)
+    tick_schema = probe.schema
+    values = ("v", "lvl", "s")
+    last_schema = _day_last(probe).schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = reduce_to_ticks(with_event_time(batch), topic_order_key(), tick_seconds)
-        merged = merge_ticks(read_versioned(spark, ticks_dir, schema), b)
-        write_version(merged, ticks_dir, batch_id)
-        per = read_versioned(spark, ticks_dir, schema)
-        write_version(trend_from_series(series_from_ticks(per, tick_seconds)), os.path.join(folder, "trend"), batch_id)
+        b = reduce_to_ticks(with_event_time(batch), topic_order_key(), tick_seconds).withColumn("day", day)
+        b = reuse(b)
+        days = [r[0] for r in b.select("day").distinct().collect()]
+        if not days:
+            return
+        first_day = min(days)
+        touched = F.col("day").isin(days)
+        old = _read_days(spark, ticks_dir, tick_schema, touched)
+        merged = reuse(merge_ticks(old.drop("day"), b.drop("day")).withColumn("day", day))
+        _overwrite_days(merged, ticks_dir)
+        _overwrite_days(_day_last(merged), last_dir)
+
+        earlier = _read_days(spark, last_dir, last_schema, F.col("day") < F.lit(first_day))
+        base_tick = F.timestamp_add("SECOND", F.lit(-tick_seconds), F.lit(first_day).cast("timestamp_ntz"))
+        base = earlier.groupBy("location").agg(
+            *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(f"{c}_tick"))).alias(c) for c in values]
+        ).select("location", base_tick.alias("tick"), *values)
+        recent = _read_days(spark, ticks_dir, tick_schema, F.col("day") >= F.lit(first_day)).select(
+            "location", "tick", *values
+        )
+        series = series_from_ticks(recent.unionByName(base), tick_seconds)
+        trend = trend_from_series(series.filter(F.col("tick") >= F.lit(first_day).cast("timestamp_ntz")))
+        _overwrite_days(trend.withColumn("day", floor_to_seconds(F.col("time"), DAY_SECONDS)), trend_dir)
 
     w = readings.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
 
+def _day_last(ticks: DataFrame) -> DataFrame:
+    """Each location's last non-null values per day, with their ticks."""
+    aggs = []
+    for c in ("v", "lvl", "s"):
+        o = F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}_ord"), F.col("tick")))
+        aggs += [F.max_by(c, o).alias(c), F.max(o)["tick"].alias(f"{c}_tick")]
+    return ticks.groupBy("location", "day").agg(*aggs)
+
+
+def read_live_trend(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(folder, "trend")
+    schema = "time timestamp_ntz, avg_vehicles double, avg_speed_kmh double, locations long"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select("time", "avg_vehicles", "avg_speed_kmh", "locations")
+
+
 # -- event-time windows and alerts -------------------------------------------
 
 
@@ -476,5 +551,6 @@ __all__ = [
     "read_versioned",
     "read_live_snapshot",
     "read_live_kpis",
+    "read_live_trend",
     "run_to_end",
 ]
