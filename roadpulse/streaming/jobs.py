@@ -25,7 +25,6 @@ from roadpulse.operators.markers import map_markers
 from roadpulse.functions.timefmt import floor_to_seconds
 from roadpulse.operators.trend import DAY_SECONDS, merge_ticks, reduce_to_ticks, series_from_ticks, trend_from_series
 from roadpulse.session import reuse
-from roadpulse.operators.dedup import first_deliveries
 from roadpulse.sources import logs
 from roadpulse.sources.messages import (
     MESSAGE_KEY,
@@ -374,31 +373,85 @@ def start_level_alerts(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Alerts for readings that enter HIGH. New messages are appended to a
-    stored message table; alerts are recomputed for the locations each
-    batch touches, so a late reading that changes a sequence revises that
-    location's alerts."""
+    """Alerts for readings that enter HIGH, kept in a day-partitioned table.
+
+    Replays are removed by the stream's own deduplication state on the
+    message bytes. Readings are stored by event day, with each location's
+    last level per day beside them. A batch whose earliest reading falls on
+    day D can only change alerts from D on, so it recomputes the alerts of
+    the locations it touches for days D onward, seeded with each location's
+    last level before D, and replaces those day partitions. A late reading
+    that changes a sequence therefore revises its alerts, and the work per
+    batch is bounded by the days since its earliest reading.
+    """
     spark = messages.sparkSession
-    store = os.path.join(folder, "messages")
-    alerts = os.path.join(folder, "alerts")
-    cols = ["msg_partition", "msg_offset", "msg_ts", "msg_value"]
-    msg_schema = messages.select(*cols).schema
-    alert_schema = "location string, alert_time timestamp_ntz, current_speed double, ratio double"
+    store = os.path.join(folder, "readings")
+    last_dir = os.path.join(folder, "day_last")
+    alerts_dir = os.path.join(folder, "alerts")
+    firsts = messages.dropDuplicates(["msg_value"])
+    timed = with_event_time(classify_messages(firsts, keep=("msg_ts",))).filter(F.col("event_time").isNotNull())
+    timed = timed.withColumn("day", F.to_date("event_time"))
+    reading_schema = timed.schema
+    last_schema = "location string, level string, ord struct<t:timestamp_ntz,ts:timestamp_ntz,p:int,o:bigint>, day date"
+    alert_schema = T.StructType(
+        [
+            T.StructField("location", T.StringType()),
+            T.StructField("alert_time", T.TimestampNTZType()),
+            T.StructField("current_speed", T.DoubleType()),
+            T.StructField("ratio", T.DoubleType()),
+            T.StructField("day", T.DateType()),
+        ]
+    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*cols).write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
-        history = spark.read.schema(msg_schema).parquet(store)
-        touched = classify_messages(batch.select(*cols)).select("location").distinct()
-        r = with_event_time(classify_messages(first_deliveries(history), keep=("msg_ts",)))
-        r = r.filter(F.col("event_time").isNotNull()).join(touched, "location", "left_semi")
-        fresh = level_alerts(r, topic_order_key())
-        old = read_versioned(spark, alerts, alert_schema).join(touched, "location", "left_anti")
-        write_version(old.unionByName(fresh), alerts, batch_id)
-
-    w = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+        new = reuse(batch)
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        if not days:
+            return
+        first_day = min(days)
+        new.write.mode("overwrite").partitionBy("day").parquet(os.path.join(store, f"batch_id={batch_id}"))
+        stored = _read_days(spark, store, reading_schema, F.col("day").isin(days))
+        day_last = stored.groupBy("location", "day").agg(
+            F.max_by("congestion_level", topic_order_key()).alias("level"), F.max(topic_order_key()).alias("ord")
+        )
+        _overwrite_days(day_last, last_dir)
+
+        touched = new.select("location").distinct()
+        since = F.col("day") >= F.lit(first_day)
+        recent = _read_days(spark, store, reading_schema, since).join(touched, "location", "left_semi")
+        before = _read_days(spark, last_dir, last_schema, F.col("day") < F.lit(first_day)).join(
+            touched, "location", "left_semi"
+        )
+        start = F.lit(first_day).cast("timestamp_ntz")
+        seed_time = F.timestamp_add("MICROSECOND", F.lit(-1), start)
+        seeds = before.groupBy("location").agg(F.max_by("level", "ord").alias("congestion_level")).select(
+            F.col("location"),
+            F.lit(None).cast("int").alias("msg_partition"),
+            F.lit(None).cast("long").alias("msg_offset"),
+            seed_time.alias("msg_ts"),
+            seed_time.alias("event_time"),
+            "congestion_level",
+            F.lit(None).cast("double").alias("current_speed"),
+            F.lit(None).cast("double").alias("ratio"),
+        )
+        cols = ["location", "msg_partition", "msg_offset", "msg_ts", "event_time", "congestion_level", "current_speed", "ratio"]
+        fresh = level_alerts(recent.select(*cols).unionByName(seeds), topic_order_key())
+        fresh = fresh.filter(F.col("alert_time") >= start).withColumn("day", F.to_date("alert_time"))
+        kept = _read_days(spark, alerts_dir, alert_schema, since).join(touched, "location", "left_anti")
+        _overwrite_days(reuse(kept.unionByName(fresh)), alerts_dir)
+
+    w = timed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
 
+def read_level_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(folder, "alerts")
+    schema = "location string, alert_time timestamp_ntz, current_speed double, ratio double"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select("location", "alert_time", "current_speed", "ratio")
+
+
 # -- replays ------------------------------------------------------------------
 
 def start_stream_dedup(
@@ -552,5 +605,6 @@ __all__ = [
     "read_live_snapshot",
     "read_live_kpis",
     "read_live_trend",
+    "read_level_alerts",
     "run_to_end",
 ]
