@@ -1,8 +1,8 @@
 """Evaluate expensive expressions exactly once per row.
 
 Catalyst collapses adjacent projections and pushes filters into them, so
-an expression such as ``from_json`` that later steps reference several
-times can end up copied into each reference (and parsers run interpreted,
+an expression such as ``from_json`` that later steps use several
+times can end up copied into each use (and parsers run interpreted,
 outside whole-stage code generation). Producing the values through a
 generator stops that: the expressions are evaluated once inside
 ``inline(array(struct(...)))`` and later steps only read the output

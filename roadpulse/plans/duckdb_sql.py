@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used by
+"""SQL (DuckDB dialect) stating what several jobs return, used by
 the tests as an independent second implementation. Each constant is a
 complete query over the input tables registered as views under their
 names; it is written for clarity, not speed."""
@@ -42,7 +42,7 @@ decoded AS (
         {_text('timestamp')}
     FROM decoded_flags
 ),
-judged AS (
+screened AS (
     SELECT *,
         CASE WHEN NOT is_obj THEN 'not_json'
              WHEN location IS NULL OR location = '' THEN 'no_location'
@@ -57,7 +57,7 @@ classified AS (
         current_speed, freeflow_speed, ratio, confidence, timestamp,
         CASE WHEN regexp_full_match(timestamp, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?')
              THEN TRY_CAST(replace(timestamp, 'T', ' ') AS TIMESTAMP) END AS event_time
-    FROM judged WHERE reason IS NULL
+    FROM screened WHERE reason IS NULL
 ),
 first_copies AS (
     SELECT arg_min(msg_partition, (msg_ts, msg_partition, msg_offset)) AS msg_partition,
@@ -84,7 +84,7 @@ SELECT msg_partition, msg_offset, location, vehicles, congestion_level, current_
 FROM classified"""
 
 INVALID_MESSAGES_SQL = f"""WITH {DECODED_MESSAGES}
-SELECT msg_partition, msg_offset, reason, msg_value FROM judged WHERE reason IS NOT NULL"""
+SELECT msg_partition, msg_offset, reason, msg_value FROM screened WHERE reason IS NOT NULL"""
 
 LATEST_SNAPSHOT_SQL = f"""WITH {DECODED_MESSAGES}
 {_latest()}"""
@@ -266,7 +266,7 @@ SELECT g.location, g.gap_start, g.gap_end,
           AND r.sweep_ts > g.gap_start AND r.sweep_ts < g.gap_end)::BIGINT AS failed
 FROM gaps g"""
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "stream_classify": STREAM_CLASSIFY_SQL,
     "invalid_messages": INVALID_MESSAGES_SQL,
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
