@@ -538,16 +538,53 @@ def start_log_snapshot(
     loads only its own files, merges them into the stored snapshot by the
     log order key, and rewrites the status table, indicators, markers and
     the next trend point. Live runs refresh with :data:`LIVE_TRIGGER`."""
+    return _log_snapshot_query(lines, files, sites, folder, checkpoint, trigger)
+
+
+def _log_snapshot_query(
+    lines: DataFrame,
+    files: DataFrame | None,
+    sites: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None,
+) -> StreamingQuery:
+    """``files`` given: a static file list with commit state. ``files`` None:
+    each line carries its file's size and time, and every file in the
+    stream counts as committed (the file source reads the sink's commit
+    log)."""
     spark = lines.sparkSession
     cols = [f for f in READING_FIELDS if f != "location"]
     state_dir = os.path.join(folder, "state")
+
+    def file_list(batch: DataFrame) -> DataFrame:
+        if files is not None:
+            return files
+        return batch.groupBy("file_path").agg(
+            F.first("size_bytes").alias("size_bytes"), F.first("modified_ts").alias("modified_ts")
+        ).select(
+            "file_path",
+            "size_bytes",
+            "modified_ts",
+            F.lit(None).cast("long").alias("batch_id"),
+            F.when(F.col("file_path").startswith("output/"), F.lit(True)).alias("committed"),
+        )
+
+    probe_lines = lines.limit(0)
     probe = snapshot_with_order(
-        _timed_log(files, lines.limit(0)), "location", logs.log_order_key(), cols
+        _timed_log(file_list(probe_lines), probe_lines.select("file_path", "line_no", "line")),
+        "location",
+        logs.log_order_key(),
+        cols,
     )
     schema = probe.schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = snapshot_with_order(_timed_log(files, batch), "location", logs.log_order_key(), cols)
+        batch = reuse(batch)
+        flist = file_list(batch)
+        b = snapshot_with_order(
+            _timed_log(flist, batch.select("file_path", "line_no", "line")), "location", logs.log_order_key(), cols
+        )
         merged = merge_latest(read_versioned(spark, state_dir, schema), b, "location", cols)
         write_version(merged, state_dir, batch_id)
         state = read_versioned(spark, state_dir, schema)
@@ -574,6 +611,43 @@ def start_log_snapshot(
     return _trigger(w, trigger).start()
 
 
+def start_log_folder_snapshot(
+    files: DataFrame,
+    sites: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """The live status view over real log folders: ``files`` is a stream of
+    whole files (see :func:`roadpulse.streaming.sources.log_folder_stream`).
+    Each batch splits its files into numbered lines inside the tasks and is
+    merged into the stored snapshot as in :func:`start_log_snapshot`; every
+    file is read once and history is never reread."""
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    lines = files.filter(F.col("value") != F.lit("")).select(
+        "file_path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"), "size_bytes", "modified_ts"
+    ).select(
+        "file_path",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "line",
+        "size_bytes",
+        "modified_ts",
+    )
+    return _log_snapshot_query(lines, None, sites, folder, checkpoint, trigger)
+
+
+def read_log_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest status table written by a live log view, by location."""
+    path = _latest_version(spark, os.path.join(folder, "status"))
+    if path is None:
+        return spark.createDataFrame(
+            [],
+            "location string, vehicles double, congestion_level string, current_speed double, "
+            "freeflow_speed double, ratio double, ratio_label string, confidence double, timestamp string",
+        )
+    return spark.read.parquet(path).orderBy("location")
+
+
 def _timed_log(files: DataFrame, lines: DataFrame) -> DataFrame:
     from roadpulse.functions.timefmt import parse_iso_local
 
@@ -600,6 +674,8 @@ __all__ = [
     "start_stream_dedup",
     "start_response_ingest",
     "start_log_snapshot",
+    "start_log_folder_snapshot",
+    "read_log_view",
     "read_reading_log",
     "read_versioned",
     "read_live_snapshot",

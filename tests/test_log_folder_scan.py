@@ -54,3 +54,33 @@ def test_scan_of_sink_and_legacy_folders(spark, sf0001):
 def test_missing_folder_gives_no_rows(spark):
     files, lines = logs.scan_log_folder(spark, os.path.join(tempfile.mkdtemp(), "absent"))
     assert logs.load_log_readings(files, lines).count() == 0
+
+
+def test_live_view_over_real_folders_with_restart(spark, sf0001):
+    from roadpulse.plans.logs import status_of
+    from roadpulse.sources.tables import read_table
+    from roadpulse.streaming.sources import log_folder_stream
+
+    root = tempfile.mkdtemp(prefix="roadpulse-live-logs-")
+    out = os.path.join(root, "output")
+    jobs.run_to_end(jobs.start_classifier(table_stream(spark, sf0001, "traffic_messages"), out, os.path.join(root, "ck")))
+    legacy = os.path.join(root, "legacy")
+    os.makedirs(legacy)
+    # Made-up legacy rows for the test; the second file arrives after a stop.
+    _write(os.path.join(legacy, "old3.csv"), "Uppal,70,HIGH\nVelmora Junction,60,LOW\n")
+    view, ck = os.path.join(root, "view"), os.path.join(root, "view_ck")
+    sites = read_table(spark, sf0001, "sites")
+
+    def run_and_compare():
+        jobs.run_to_end(jobs.start_log_folder_snapshot(log_folder_stream(spark, root), sites, view, ck))
+        got = jobs.read_log_view(spark, view)
+        files, lines = logs.scan_log_folder(spark, root)
+        r = logs.load_log_readings(files, lines, keep_file_time=True)
+        from roadpulse.functions.timefmt import parse_iso_local
+
+        want = status_of(r.withColumn("event_time", parse_iso_local(F.col("timestamp"))))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+    run_and_compare()
+    _write(os.path.join(legacy, "later.csv"), "location,vehicles,congestion_level,timestamp\nUppal,90,MEDIUM,2030-01-01T00:00:00\n")
+    run_and_compare()
