@@ -580,7 +580,6 @@ def _log_snapshot_query(
     schema = probe.schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = reuse(batch)
         flist = file_list(batch)
         b = snapshot_with_order(
             _timed_log(flist, batch.select("file_path", "line_no", "line")), "location", logs.log_order_key(), cols
