@@ -31,7 +31,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from roadpulse.llm.tables import read_corpus
 
 #: A task forgets the chunks or fragments it has seen when it holds this many of a kind.
-MAX_KNOWN = 200_000
+MAX_KNOWN = 500_000
 
 # The control characters 28 to 31 count as white space for str.split only.
 _CONTROLS = re.compile(r"[\x1c-\x1f]")
@@ -76,6 +76,7 @@ class Chunks(dict):
         self.rank = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(spec["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in (self.vocab | self.special).items()}
+        self.packed = {t: i.to_bytes(4, "little") for t, i in (self.vocab | self.special).items()}
         self.symbols = byte_symbols()
         self.side_by_side = {pair for token in self.vocab for s in [self.split(token)] for pair in zip(s, s[1:], strict=False)}
         self.fragments: dict[tuple[str, ...], bytes] = {}
@@ -98,13 +99,15 @@ class Chunks(dict):
     def piece(self, piece: str) -> bytes:
         symbols = [self.symbols[b] for b in piece.encode()]
         symbols[-1] += self.end
-        cuts = [0, *(i for i in range(1, len(symbols)) if (symbols[i - 1], symbols[i]) not in self.side_by_side), len(symbols)]
-        return b"".join(self.fragment(tuple(symbols[a:b])) for a, b in zip(cuts, cuts[1:], strict=False))
+        cuts = [i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False), 1) if pair not in self.side_by_side]
+        if not cuts:
+            return self.fragment(tuple(symbols))
+        return b"".join([self.fragment(tuple(symbols[a:b])) for a, b in zip([0, *cuts], [*cuts, len(symbols)], strict=True)])
 
     def fragment(self, symbols: tuple[str, ...]) -> bytes:
         if (known := self.fragments.get(symbols)) is not None:
             return known
-        ids = np.array([self.vocab[s] for s in self.merged(symbols)], "<u4").tobytes()
+        ids = b"".join([self.packed[s] for s in self.merged(symbols)])
         if len(self.fragments) >= MAX_KNOWN:
             self.fragments.clear()
         if len(symbols) < 100:
@@ -112,27 +115,46 @@ class Chunks(dict):
         return ids
 
     def merged(self, symbols: tuple[str, ...]) -> list[str]:
-        """Join all places of the earliest-learned pair, until no pair is known."""
-        parts = list(symbols)
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:], strict=False), key=lambda p: self.rank.get(p, len(self.rank)))
-            if best not in self.rank:
+        """Join the pair that was learned first, until no pair is known."""
+        parts, never = list(symbols), len(self.rank)
+        known = self.rank.get
+        ranks = [known(pair, never) for pair in zip(parts, parts[1:], strict=False)]
+        while ranks:
+            first = min(ranks)
+            if first == never:
                 break
-            out, i = [], 0
-            while i < len(parts):
-                joined = i + 1 < len(parts) and (parts[i], parts[i + 1]) == best
-                out.append(parts[i] + parts[i + 1] if joined else parts[i])
-                i += 1 + joined
-            parts = out
+            if len(ranks) > 200:
+                parts = self.joined(parts, first)
+                ranks = [known(pair, never) for pair in zip(parts, parts[1:], strict=False)]
+                continue
+            i = ranks.index(first)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = known((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = known((parts[i], parts[i + 1]), never)
         return parts
 
+    def joined(self, parts: list[str], rank: int) -> list[str]:
+        """Join all places of one pair in a single pass, which keeps very long fragments quick."""
+        out: list[str] = []
+        fresh = False  # the last part is a join and can't be the left half of another
+        for part in parts:
+            fresh = bool(out) and not fresh and self.rank.get((out[-1], part)) == rank
+            if fresh:
+                out[-1] += part
+            else:
+                out.append(part)
+        return out
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if not any(s in text for s in self.special):
             return self.plain(text)
         parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text)
-        return b"".join(np.array([self.special[p]], "<u4").tobytes() if p in self.special else self.plain(p) for p in parts)
+        return b"".join(self.packed[p] if p in self.special else self.plain(p) for p in parts)
 
     def plain(self, text: str) -> bytes:
         # Each capital sigma becomes the same small letter, also at a word's end.
