@@ -135,10 +135,11 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Add `n_words`, `n_removed` and `text_left` (the other words, joined by blanks) to each document.
 
-    A null text has no words and leaves an empty one. doc_id must be unique and not null.
+    A null text has no words and leaves an empty one. doc_id must be unique; rows
+    without one are left out.
     """
-    # Both joins read the same shuffled texts.
-    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).repartition(F.col("doc_id"))
+    # All steps read the same shuffled texts; the filter is the one that joins add.
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id is not null").repartition(F.col("doc_id"))
 
     @F.arrow_udf(StructType().add("n_words", IntegerType()).add("n_removed", IntegerType()).add("text_left", StringType()))
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
