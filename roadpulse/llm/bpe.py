@@ -3,8 +3,7 @@
 Merges only ever build vocabulary tokens. Two neighbouring bytes that stand
 side by side in no token can therefore never be merged, and a word may be cut
 between them: the fragments are encoded on their own and their ids put one
-after another. Fragments repeat far more than words do, so each task keeps the
-ids of those it has seen.
+after another. Each task keeps the ids of the words it has seen.
 
 The tokenizer file is the JSON format of the `tokenizers` library, with a word
 end mark and a lower-casing normalizer. Texts come out as that library encodes
@@ -30,8 +29,9 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 
 from roadpulse.llm.tables import read_corpus
 
-#: A task forgets the chunks or fragments it has seen when it holds this many of a kind.
+#: A task forgets the chunks it has seen when it would hold more than this.
 MAX_KNOWN = 500_000
+TEXTS_AT_ONCE = 500
 
 # The control characters 28 to 31 count as white space for str.split only.
 _CONTROLS = re.compile(r"[\x1c-\x1f]")
@@ -68,103 +68,107 @@ def byte_symbols() -> list[str]:
 
 
 class Chunks(dict):
-    """Ids of chunks without white space, as little-endian 32-bit integers, worked out on first use."""
+    """Ids of chunks without white space, as little-endian 32-bit integers.
+
+    New chunks are encoded together: each pass joins, in every fragment at once, the
+    pair that was learned first.
+    """
 
     def __init__(self, tokenizer: str) -> None:
         spec = json.loads(tokenizer)
-        self.vocab, self.end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        self.rank = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(spec["model"]["merges"])}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in (self.vocab | self.special).items()}
-        self.packed = {t: i.to_bytes(4, "little") for t, i in (self.vocab | self.special).items()}
-        self.symbols = byte_symbols()
-        self.side_by_side = {pair for token in self.vocab for s in [self.split(token)] for pair in zip(s, s[1:], strict=False)}
-        self.fragments: dict[tuple[str, ...], bytes] = {}
-
-    def split(self, token: str) -> list[str]:
-        """The one-byte symbols of a token; the last one carries the word end mark, if any."""
-        if token.endswith(self.end) and token != self.end:
-            token = token[: -len(self.end)]
-            return [*token[:-1], token[-1] + self.end]
-        return list(token)
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = b"".join(map(self.piece, pieces(chunk)))
-        if len(self) >= MAX_KNOWN:
-            self.clear()
-        if len(chunk) < 100:
-            self[chunk] = ids
-        return ids
-
-    def piece(self, piece: str) -> bytes:
-        symbols = [self.symbols[b] for b in piece.encode()]
-        symbols[-1] += self.end
-        cuts = [i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False), 1) if pair not in self.side_by_side]
-        if not cuts:
-            return self.fragment(tuple(symbols))
-        return b"".join([self.fragment(tuple(symbols[a:b])) for a, b in zip([0, *cuts], [*cuts, len(symbols)], strict=True)])
-
-    def fragment(self, symbols: tuple[str, ...]) -> bytes:
-        if (known := self.fragments.get(symbols)) is not None:
-            return known
-        ids = b"".join([self.packed[s] for s in self.merged(symbols)])
-        if len(self.fragments) >= MAX_KNOWN:
-            self.fragments.clear()
-        if len(symbols) < 100:
-            self.fragments[symbols] = ids
-        return ids
-
-    def merged(self, symbols: tuple[str, ...]) -> list[str]:
-        """Join the pair that was learned first, until no pair is known."""
-        parts, never = list(symbols), len(self.rank)
-        known = self.rank.get
-        ranks = [known(pair, never) for pair in zip(parts, parts[1:], strict=False)]
-        while ranks:
-            first = min(ranks)
-            if first == never:
-                break
-            if len(ranks) > 200:
-                parts = self.joined(parts, first)
-                ranks = [known(pair, never) for pair in zip(parts, parts[1:], strict=False)]
-                continue
-            i = ranks.index(first)
-            parts[i] += parts.pop(i + 1)
-            del ranks[i]
-            if i:
-                ranks[i - 1] = known((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = known((parts[i], parts[i + 1]), never)
-        return parts
-
-    def joined(self, parts: list[str], rank: int) -> list[str]:
-        """Join all places of one pair in a single pass, which keeps very long fragments quick."""
-        out: list[str] = []
-        fresh = False  # the last part is a join and can't be the left half of another
-        for part in parts:
-            fresh = bool(out) and not fresh and self.rank.get((out[-1], part)) == rank
-            if fresh:
-                out[-1] += part
-            else:
-                out.append(part)
-        return out
-
-    def encode(self, text: str | None) -> bytes:
+        vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.names = {i: t for t, i in (vocab | special).items()}
+        self.special = {t: i.to_bytes(4, "little") for t, i in special.items()}
+        self.inside = np.array([vocab[c] for c in byte_symbols()], np.int64)
+        self.last = np.array([vocab[c + end] for c in byte_symbols()], np.int64)
+
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        codes = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], np.int64)
+        self.rank = np.argsort(codes)
+        self.codes, self.result = codes[self.rank], np.array([vocab[a + b] for a, b in pairs], np.int64)
+
+        def symbols(token: str) -> list[str]:
+            return [*token[: -len(end) - 1], token[-len(end) - 1 :]] if token.endswith(end) and token != end else list(token)
+
+        together = {pair for token in vocab for s in [symbols(token)] for pair in zip(s, s[1:], strict=False)}
+        self.side_by_side = np.unique(np.array([vocab[a] << 32 | vocab[b] for a, b in together if a in vocab and b in vocab], np.int64))
+        self.update(self.special)
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode chunks that aren't known yet."""
+        parts = [[p.encode() for p in pieces(chunk)] for chunk in chunks]
+        sizes = np.array([len(p) for part in parts for p in part])
+        owner = np.repeat(np.arange(len(parts)), [sum(map(len, part)) for part in parts])
+        data = np.frombuffer(b"".join([p for part in parts for p in part]), np.uint8)
+        tokens, ends = self.inside[data], np.cumsum(sizes) - 1
+        tokens[ends] = self.last[data[ends]]
+        # A fragment ends with its piece, or between bytes that no token has side by side.
+        cut = ~_among(tokens[:-1] << 32 | tokens[1:], self.side_by_side)
+        cut[ends[:-1]] = True
+        fragment = np.r_[0, np.cumsum(cut)]
+        tokens = self.merged(tokens, fragment, alive := np.ones(len(tokens), bool))
+        owner, packed = owner[alive], tokens[alive].astype("<u4").tobytes()
+        edges = np.searchsorted(owner, np.arange(len(parts) + 1)) * 4
+        for chunk, a, b in zip(chunks, edges.tolist(), edges[1:].tolist(), strict=False):
+            self[chunk] = packed[a:b]
+
+    def merged(self, tokens: np.ndarray, fragment: np.ndarray, alive: np.ndarray) -> np.ndarray:
+        """Join tokens within fragments; alive marks those that stay."""
+        at, never = np.arange(len(tokens)), len(self.rank)
+        while len(at) > 1:
+            left, right = at[:-1], at[1:]
+            pair = tokens[left] << 32 | tokens[right]
+            place = np.minimum(np.searchsorted(self.codes, pair), never - 1)
+            rank = np.where((self.codes[place] == pair) & (fragment[left] == fragment[right]), self.rank[place], never)
+            begins = np.flatnonzero(np.r_[True, fragment[left[1:]] != fragment[left[:-1]]])
+            first = np.repeat(np.minimum.reduceat(rank, begins), np.diff(np.r_[begins, len(rank)]))
+            hit = np.flatnonzero((rank == first) & (rank < never))
+            # In a run like aaaa every other pair is joined.
+            run = np.flatnonzero(np.r_[True, np.diff(hit) > 1]) if len(hit) else hit
+            hit = hit[(np.arange(len(hit)) - np.repeat(run, np.diff(np.r_[run, len(hit)]))) % 2 == 0]
+            tokens[left[hit]] = self.result[rank[hit]]
+            alive[right[hit]] = False
+            # Fragments without a known pair are done.
+            busy = np.r_[first < never, False]
+            busy[1:] |= (first < never) & (fragment[left] == fragment[right])
+            at = at[busy & alive[at]]
+        return tokens
+
+    def split(self, text: str | None) -> list[str]:
+        """Chunks of the normalized text; strings of special tokens stay as they are."""
         if not text:
-            return b""
+            return []
         if not any(s in text for s in self.special):
-            return self.plain(text)
+            return plain_chunks(text)
         parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text)
-        return b"".join(self.packed[p] if p in self.special else self.plain(p) for p in parts)
+        return [chunk for p in parts for chunk in ([p] if p in self.special else plain_chunks(p))]
 
-    def plain(self, text: str) -> bytes:
-        # Each capital sigma becomes the same small letter, also at a word's end.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text) if _CONTROLS.search(text) else text.split()))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        split = [self.split(t) for t in texts]
+        new = set().union(*split).difference(self)
+        if len(self) + len(new) > MAX_KNOWN:
+            self.clear()
+            self.update(self.special)
+            new = set().union(*split).difference(self)
+        if new:
+            self.learn(list(new))
+        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.names.__getitem__, ids))
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def plain_chunks(text: str) -> list[str]:
+    # Each capital sigma becomes the same small letter, also at a word's end.
+    text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    return _CHUNK.findall(text) if _CONTROLS.search(text) else text.split()
+
+
 @lru_cache(maxsize=2)
 def _chunks(tokenizer: str) -> Chunks:
     return Chunks(tokenizer)
@@ -186,7 +190,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     @F.arrow_udf(ArrayType(IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
         chunks = _chunks(shared.value)
-        parts = [chunks.encode(t) for t in texts.to_pylist()]
+        parts = [p for i in range(0, len(texts), TEXTS_AT_ONCE) for p in chunks.encode(texts[i : i + TEXTS_AT_ONCE].to_pylist())]
         offsets = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(parts), "<i4")))
 
