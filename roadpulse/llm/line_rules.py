@@ -22,26 +22,39 @@ def removed_length(text: Column, characters: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(text, SEPARATORS[1:], " " * 5), " +"), "")
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
-def words_in_repeats(found: Column, size: int = 8) -> Column:
-    """Number of words inside runs of `size` words that the array column `found` holds twice or more."""
-    n = F.size(found) - size + 1
-    run = lambda i: F.xxhash64(F.slice(found, i, size))
-    by_hash = F.array_sort(F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(run(i).alias("run"), i.alias("at"))))
+#: Words of a run whose return counts as a repeat.
+RUN = 8
+
+
+def with_runs(docs: DataFrame) -> DataFrame:
+    """Add `_runs`: a hash of each RUN words in a row of the array column `_words`.
+
+    Hashes of one word give those of two, those of two give those of four, and so on.
+    """
+    docs, size = docs.withColumn("_runs", F.transform("_words", lambda word: F.xxhash64(word))), 1
+    while size < RUN:
+        later = F.slice("_runs", size + 1, F.size("_runs"))
+        docs, size = docs.withColumn("_runs", F.zip_with("_runs", later, lambda a, b: F.xxhash64(a, b))), 2 * size
+    return docs.withColumn("_runs", F.slice("_runs", 1, F.greatest(F.size("_words") - RUN + 1, F.lit(0))))
+
+
+def words_in_repeats(runs: Column) -> Column:
+    """Number of words inside runs that come twice or more, from a column of with_runs."""
+    by_hash = F.array_sort(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
 
     def repeated(s: Column) -> Column:
         """Where repeated runs begin: in hash order they stand side by side."""
         same = lambda j, k: F.coalesce(F.get(s, j)["run"] == F.get(s, k)["run"], F.lit(False))
-        return F.array_sort(F.transform(F.filter(F.sequence(F.lit(0), n - 1), lambda j: same(j, j - 1) | same(j, j + 1)), lambda j: F.get(s, j)["at"]))
+        return F.array_sort(F.transform(F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda j: same(j, j - 1) | same(j, j + 1)), lambda j: F.get(s, j)["at"]))
 
     # A lambda's argument is worked out once; a column used inside a lambda would be again and again.
     begins = F.transform(F.array(by_hash), repeated)[0]
-    add = lambda a, i: F.struct((i + size).alias("end"), (a["n"] + F.least(F.lit(size), i + size - a["end"])).alias("n"))
+    add = lambda a, i: F.struct((i + RUN).alias("end"), (a["n"] + F.least(F.lit(RUN), i + RUN - a["end"])).alias("n"))
     covered = F.aggregate(begins, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), add)["n"]
-    all_differ = F.size(F.array_distinct(F.transform(F.sequence(F.lit(1), n), run))) == n
-    return F.when(n < 2, 0).when(all_differ, 0).otherwise(covered)
+    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(covered)
 
 
 def word_measures(docs: DataFrame) -> DataFrame:
@@ -49,15 +62,15 @@ def word_measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     filled = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SEPARATORS, "")) > 0)
     return (
-        docs.withColumns({"_words": words(text), "_lines": filled})
+        with_runs(docs.withColumns({"_words": words(text), "_lines": filled}))
         .withColumns({
             "n_words": F.size("_words").cast("long"),
             "word_chars": (F.length(text) - removed_length(text, SEPARATORS)).cast("long"),
             "n_symbols": removed_length(text, SYMBOLS).cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": words_in_repeats(F.col("_words")).cast("long"),
+            "n_repeat_words": words_in_repeats(F.col("_runs")).cast("long"),
         })
-        .drop("_words", "_lines")
+        .drop("_words", "_lines", "_runs")
     )
 
 
