@@ -25,8 +25,8 @@ def parse_iso_local(text: Column) -> Column:
 def iso_text(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.ffffff`` with the fraction left out when it is
     zero, like Python's ``datetime.isoformat``."""
-    full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.when(F.endswith(full, F.lit(".000000")), F.substring(full, 1, 19)).otherwise(full)
+    text = F.replace(ts.cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -13,13 +13,15 @@ from roadpulse.functions.rounding import format_fixed
 # on row order or partitioning; the cast keeps a double's shortest decimal
 # form.
 EXACT = "decimal(30,12)"
+TOO_LARGE = 1e17
 
 
 def exact_mean(c: Column) -> Column:
     """Mean of the non-null values, summed exactly; null when there are
-    none. NaN is not a number here and is left out."""
+    none. NaN is not a number here and is left out. A group with a value too
+    large for the exact sum gets the mean of its doubles."""
     v = F.when(~F.isnan(c), c)
-    return F.avg(v.cast(EXACT)).cast("double")
+    return F.when(F.count_if(F.abs(v) >= TOO_LARGE) > 0, F.avg(v.cast("double"))).otherwise(F.avg(v.try_cast(EXACT)).cast("double"))
 
 
 def speed_label(avg_speed: Column) -> Column:

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 def log_bucket(x: Column, bits: int = 10) -> Column:
     """Order-preserving bucket of a double: sign, binary exponent and the
     top ``bits`` bits of the mantissa, so a bucket spans a relative width
-    of 2^-bits. Zero has its own bucket; NaN must be filtered out first."""
+    of 2^-bits. Zero and the infinities have their own buckets; NaN must be filtered out first."""
     a = F.abs(x)
     e = F.floor(F.log2(a))
     m = F.floor((a / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(float(2**bits)))
     mag = (e + F.lit(1100.0)) * F.lit(float(2**bits)) + F.least(m, F.lit(float(2**bits - 1)))
+    beyond = F.lit(4000 * 2**bits)
     return (
         F.when(x == 0, F.lit(0))
+        .when(a == float("inf"), F.when(x > 0, beyond).otherwise(-beyond))
         .when(x > 0, mag.cast("long") + F.lit(1))
         .otherwise(-(mag.cast("long") + F.lit(1)))
     )

@@ -67,15 +67,16 @@ def reduce_to_ticks(
     """One row per location and tick: the last vehicles, level and speed
     in ``order`` among the location's readings of that tick, each with the
     order key it came from (``<c>_ord``). A reading at time ``e`` belongs to
-    the first tick at or after ``e``. A partial aggregation, so hot
-    locations are reduced before the shuffle."""
+    the first tick at or after ``e``. Values beyond 1e18 don't fit the exact
+    sums and count as missing. A partial aggregation, so hot locations are
+    reduced before the shuffle."""
     r = readings.filter(F.col(time_col).isNotNull() & F.col(key).isNotNull()).select(
         key,
         ceil_to_seconds(F.col(time_col), tick_seconds).alias("tick"),
         order.alias("_ord"),
-        F.col("vehicles").cast(EXACT).alias("v"),
+        F.col("vehicles").try_cast(EXACT).alias("v"),
         F.col("congestion_level").alias("lvl"),
-        F.when(~F.isnan("current_speed"), F.col("current_speed")).cast(EXACT).alias("s"),
+        F.when(~F.isnan("current_speed"), F.col("current_speed")).try_cast(EXACT).alias("s"),
     )
     aggs = []
     for c in _TICK_VALUES:

@@ -315,11 +315,12 @@ def level_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_anomalies(spark: SparkSession, data_dir: str, min_group: int = 30, z_limit: float = 3.0) -> DataFrame:
     """Readings more than ``z_limit`` population standard deviations from
-    their location's mean at that hour of day."""
+    their location's mean at that hour of day. Speeds of a million km/h and
+    more are faults of another kind and are left out."""
     r = first_timed_readings(spark, data_dir).filter(
         F.col("current_speed").isNotNull()
         & ~F.isnan("current_speed")
-        & (F.abs(F.col("current_speed")) != F.lit(float("inf")))
+        & (F.abs(F.col("current_speed")) < F.lit(1e6))
     )
     r = r.withColumn("_hour", F.hour("event_time"))
     x = F.col("current_speed").cast(EXACT)
@@ -327,6 +328,8 @@ def speed_anomalies(spark: SparkSession, data_dir: str, min_group: int = 30, z_l
         F.count(F.lit(1)).alias("_n"),
         F.sum(x).alias("_s1"),
         F.sum(x * x).alias("_s2"),
+        F.min(x).alias("_low"),
+        F.max(x).alias("_high"),
     )
     # Population variance from exact decimal moments: (n*s2 - s1^2) / n^2.
     var = (F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double") / (
@@ -336,9 +339,10 @@ def speed_anomalies(spark: SparkSession, data_dir: str, min_group: int = 30, z_l
         "location",
         "_hour",
         "_n",
+        (F.col("_low") < F.col("_high")).alias("_varies"),
         (F.col("_s1").cast("double") / F.col("_n")).alias("_mean"),
-        F.sqrt(var).alias("_sd"),
-    ).filter((F.col("_n") >= min_group) & (F.col("_sd") > 0))
+        F.sqrt(F.greatest(var, F.lit(0.0))).alias("_sd"),
+    ).filter((F.col("_n") >= min_group) & F.col("_varies") & (F.col("_sd") > 0))
     j = r.join(stats, ["location", "_hour"], "inner")
     z = (F.col("current_speed") - F.col("_mean")) / F.col("_sd")
     return j.select(*MESSAGE_KEY, "location", "event_time", "current_speed", z.alias("z")).filter(

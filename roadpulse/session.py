@@ -4,6 +4,7 @@ shared folder for checkpoints and written tables."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -31,14 +32,17 @@ def build_session(master: str | None = None, app_name: str = "roadpulse", **conf
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables,
-    from ``spark.checkpoint.dir``. Only when the session names none (local
-    runs and tests) is a fresh local folder created and set."""
+    from ``spark.checkpoint.dir``. A local session that names none gets a fresh
+    local folder; executors elsewhere couldn't see one, so any other session
+    has to name it."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="roadpulse-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

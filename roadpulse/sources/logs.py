@@ -37,11 +37,9 @@ NOT_CSV, EMPTY, UNCOMMITTED, TOO_MANY_COLUMNS, LOADED = (
     "loaded",
 )
 
-_CELL_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
-_CSV_OPTIONS = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
-# A quoted cell: quotes around any run of non-quote characters or
-# backslash escapes.
-_QUOTED_CELL = r'"(?:[^"\\]|\\.)*"'
+# A cell after its comma: quoted, with backslash escapes, or plain. Possessive
+# repeats keep very long cells off the stack.
+_CELL = r',("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+)'
 # Plain decimal numbers only: no NaN, infinities or hex.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -52,10 +50,11 @@ def lenient_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def cell_count(line: Column) -> Column:
-    """Number of CSV cells in a line: commas outside quoted cells plus one."""
-    bare = F.regexp_replace(line, _QUOTED_CELL, "")
-    return F.size(F.split(bare, ",", -1))
+def split_cells(line: Column) -> Column:
+    """The cells of a CSV line, however many, without quotes and escapes."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    plain = lambda c: F.regexp_replace(F.substring(c, F.lit(2), F.length(c) - 2), r'\\(["\\])', "$1")
+    return F.transform(raw, lambda c: F.when(c.startswith('"') & (F.length(c) > 1), plain(c)).otherwise(c))
 
 
 def file_outcome_before_content(files: DataFrame) -> Column:
@@ -78,38 +77,16 @@ def _parsed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     a broadcast join when the file list is small."""
     readable = files.filter(file_outcome_before_content(files).isNull()).select("file_path", "modified_ts")
     joined = lines.join(readable, "file_path", "inner")
-    split = with_computed_once(
-        joined,
-        ["file_path", "line_no", "modified_ts"],
-        _c=F.from_csv(F.col("line"), _CELL_SCHEMA, _CSV_OPTIONS),
-    )
-    return split.select(
-        "file_path",
-        "line_no",
-        "modified_ts",
-        F.array(*[F.col("_c")[f"c{i}"] for i in range(MAX_CELLS)]).alias("cells"),
-    )
-
-
-def _readable_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    readable = files.filter(file_outcome_before_content(files).isNull()).select("file_path")
-    return lines.join(readable, "file_path", "left_semi")
-
-
-def _headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per file whose first line names a ``location`` column. Only
-    first lines are split here."""
-    first = _readable_lines(files, lines.filter(F.col("line_no") == 1))
-    cells = F.from_csv(F.col("line"), _CELL_SCHEMA, _CSV_OPTIONS)
-    heads = first.select("file_path", F.array(*[cells[f"c{i}"] for i in range(MAX_CELLS)]).alias("header"))
-    return heads.filter(F.array_contains(F.col("header"), F.lit("location")))
+    return with_computed_once(joined, ["file_path", "line_no", "modified_ts"], cells=split_cells(F.col("line")))
 
 
-def _wide_headerless(files: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Headerless files with a line of more than 8 cells; cells are
-    counted without splitting the line."""
-    wide = _readable_lines(files, lines).filter(cell_count(F.col("line")) > MAX_CELLS).select("file_path").distinct()
-    return wide.join(headers, "file_path", "left_anti")
+def _layouts(parsed: DataFrame) -> DataFrame:
+    """Per file: its header (null if the first line names no ``location``
+    column), its number of lines, and whether it can't be read because it
+    has no header and more cells than there are reading fields."""
+    header = F.when((F.col("line_no") == 1) & F.array_contains("cells", F.lit("location")), F.col("cells"))
+    found = parsed.groupBy("file_path").agg(F.max(header).alias("header"), F.max(F.size("cells")).alias("_width"), F.count(F.lit(1)).alias("lines"))
+    return found.select("file_path", "header", "lines", (F.col("header").isNull() & (F.col("_width") > MAX_CELLS)).alias("bad"))
 
 
 def load_log_readings(files: DataFrame, lines: DataFrame, keep_file_time: bool = False) -> DataFrame:
@@ -120,10 +97,8 @@ def load_log_readings(files: DataFrame, lines: DataFrame, keep_file_time: bool =
     trailing cells and empty cells are null; text is kept exactly. Rows
     whose vehicles is not a number are dropped.
     """
-    headers = _headers(files, lines)
-    bad = _wide_headerless(files, lines, headers)
-    parsed = _parsed_lines(files, lines.join(bad, "file_path", "left_anti"))
-    data = parsed.join(headers, "file_path", "left")
+    parsed = _parsed_lines(files, lines)
+    data = parsed.join(_layouts(parsed).filter(~F.col("bad")), "file_path")
     data = data.filter(~(F.col("header").isNotNull() & (F.col("line_no") == 1)))
 
     def cell(name: str, pos: int) -> Column:
@@ -145,17 +120,14 @@ def load_log_readings(files: DataFrame, lines: DataFrame, keep_file_time: bool =
 def bad_log_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Files that would be read but are skipped for their content: a
     headerless file with a line of more than 8 cells."""
-    bad = _wide_headerless(files, lines, _headers(files, lines))
-    counts = lines.join(bad, "file_path", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
-    return counts.select("file_path", F.lit(TOO_MANY_COLUMNS).alias("reason"), "lines")
+    bad = _layouts(_parsed_lines(files, lines)).filter("bad")
+    return bad.select("file_path", F.lit(TOO_MANY_COLUMNS).alias("reason"), "lines")
 
 
 def log_file_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per file: whether the load uses it and why not, its row
     count and whether it has a header."""
-    found = _headers(files, lines)
-    headers = found.select("file_path", F.lit(True).alias("_hdr"))
-    bad = _wide_headerless(files, lines, found).select("file_path", F.lit(True).alias("_bad"))
+    found = _layouts(_parsed_lines(files, lines)).select("file_path", F.col("header").isNotNull().alias("_hdr"), F.col("bad").alias("_bad"))
     rows = (
         load_log_readings(files, lines)
         .groupBy("file_path")
@@ -164,7 +136,7 @@ def log_file_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
     f = files.select("file_path", "size_bytes", "committed").withColumn(
         "_pre", file_outcome_before_content(files)
     )
-    j = f.join(headers, "file_path", "left").join(bad, "file_path", "left").join(rows, "file_path", "left")
+    j = f.join(found, "file_path", "left").join(rows, "file_path", "left")
     outcome = F.coalesce(
         F.col("_pre"), F.when(F.col("_bad"), F.lit(TOO_MANY_COLUMNS)), F.lit(LOADED)
     )

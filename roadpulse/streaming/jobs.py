@@ -125,7 +125,7 @@ def start_day_archive(
 # -- live state ---------------------------------------------------------------
 
 
-def _latest_version(spark: SparkSession, folder: str) -> str | None:
+def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
@@ -135,13 +135,15 @@ def _latest_version(spark: SparkSession, folder: str) -> str | None:
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             versions.append(int(name[2:]))
+    versions = [v for v in versions if before is None or v < before]
     return os.path.join(folder, f"v={max(versions)}") if versions else None
 
 
-def read_versioned(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame:
+def read_versioned(spark: SparkSession, folder: str, schema: str | T.StructType, before: int | None = None) -> DataFrame:
     """The newest complete version of a table written by
-    :func:`write_version`; an empty relation when there is none."""
-    path = _latest_version(spark, folder)
+    :func:`write_version`; an empty relation when there is none. A batch that
+    writes version ``before`` reads an older one, so that it can run again."""
+    path = _latest_version(spark, folder, before)
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -182,7 +184,7 @@ def start_live_snapshot(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         b = snapshot_with_order(with_event_time(batch), "location", topic_order_key(), SNAPSHOT_COLUMNS)
-        stored = read_versioned(spark, state_dir, schema)
+        stored = read_versioned(spark, state_dir, schema, before=batch_id)
         merged = merge_latest(stored, b, "location", SNAPSHOT_COLUMNS)
         write_version(merged, state_dir, batch_id)
         state = read_versioned(spark, state_dir, schema).select("location", *SNAPSHOT_COLUMNS)
@@ -279,7 +281,10 @@ def start_live_trend(
         days = [r[0] for r in b.select("day").distinct().collect()]
         if not days:
             return
-        first_day = min(days)
+        # Ticks between the last stored reading and this batch are due as well.
+        newest = _read_days(spark, last_dir, last_schema, F.col("day") < F.lit(min(days))).agg(F.max("day")).first()[0]
+        ahead = not _read_days(spark, last_dir, last_schema, F.col("day") >= F.lit(min(days))).limit(1).count()
+        first_day = newest if newest and ahead else min(days)
         touched = F.col("day").isin(days)
         old = _read_days(spark, ticks_dir, tick_schema, touched)
         merged = reuse(merge_ticks(old.drop("day"), b.drop("day")).withColumn("day", day))
@@ -359,7 +364,7 @@ def start_windowed_levels(
     schema = agg.schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = read_versioned(spark, table, schema)
+        stored = read_versioned(spark, table, schema, before=batch_id)
         kept = stored.join(batch.select("location", "window_start"), ["location", "window_start"], "left_anti")
         write_version(kept.unionByName(batch), table, batch_id)
 
@@ -437,8 +442,11 @@ def start_level_alerts(
         cols = ["location", "msg_partition", "msg_offset", "msg_ts", "event_time", "congestion_level", "current_speed", "ratio"]
         fresh = level_alerts(recent.select(*cols).unionByName(seeds), topic_order_key())
         fresh = fresh.filter(F.col("alert_time") >= start).withColumn("day", F.to_date("alert_time"))
-        kept = _read_days(spark, alerts_dir, alert_schema, since).join(touched, "location", "left_anti")
-        _overwrite_days(reuse(kept.unionByName(fresh)), alerts_dir)
+        old = _read_days(spark, alerts_dir, alert_schema, since).filter(F.col("location").isNotNull())
+        kept = old.join(touched, "location", "left_anti")
+        # An empty row for each day replaces the alerts of a day that has none left.
+        empty = old.select("day").distinct().select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in alert_schema if f.name != "day"], "day")
+        _overwrite_days(reuse(kept.unionByName(fresh).unionByName(empty)), alerts_dir)
 
     w = timed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
@@ -449,7 +457,7 @@ def read_level_alerts(spark: SparkSession, folder: str) -> DataFrame:
     schema = "location string, alert_time timestamp_ntz, current_speed double, ratio double"
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select("location", "alert_time", "current_speed", "ratio")
+    return spark.read.parquet(path).filter(F.col("location").isNotNull()).select("location", "alert_time", "current_speed", "ratio")
 
 
 # -- replays ------------------------------------------------------------------
@@ -584,7 +592,7 @@ def _log_snapshot_query(
         b = snapshot_with_order(
             _timed_log(flist, batch.select("file_path", "line_no", "line")), "location", logs.log_order_key(), cols
         )
-        merged = merge_latest(read_versioned(spark, state_dir, schema), b, "location", cols)
+        merged = merge_latest(read_versioned(spark, state_dir, schema, before=batch_id), b, "location", cols)
         write_version(merged, state_dir, batch_id)
         state = read_versioned(spark, state_dir, schema)
         status = state.select(
