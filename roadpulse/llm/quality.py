@@ -65,26 +65,24 @@ class View:
 
     def scores(self, features: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log odds of being good; a feature counts once a document."""
-        owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        weights = self.weights[features]
-        told = np.flatnonzero(weights)
-        pairs = np.unique(owner[told] * BUCKETS + features[told])
+        told = np.flatnonzero((self.weights != 0)[features])
+        pairs = np.unique((np.searchsorted(at, told, "right") - 1) * BUCKETS + features[told])
         return self.bias + np.bincount(pairs // BUCKETS, self.weights[pairs % BUCKETS], len(at) - 1)
 
 
 def fit_view(documents: list[np.ndarray], good: np.ndarray, steps: int = 300, decay: float = 2e-4) -> View:
     """documents: distinct feature buckets of each; good: 1 or 0 for each."""
     weights, bias = np.zeros(BUCKETS), float(np.log((good.sum() + 1) / ((1 - good).sum() + 1)))
-    features = np.concatenate([*documents, np.zeros(0, np.int32)]).astype(np.int64)
-    owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    have, share = np.bincount(features, minlength=BUCKETS), good.mean()
+    count = lambda some: sum((np.bincount(np.concatenate(some[i : i + 500]), minlength=BUCKETS) for i in range(0, len(some), 500)), np.zeros(BUCKETS, np.int64))
+    have, share = count(documents), good.mean()
     spread = np.sqrt(np.maximum(have, 1) * share * (1 - share)) + 1e-9
-    evidence = np.abs(np.bincount(features, good[owner], BUCKETS) - have * share) / spread
+    evidence = np.abs(count([d for d, g in zip(documents, good, strict=True) if g]) - have * share) / spread
     used = np.flatnonzero((have >= LEAST_DOCUMENTS) & (evidence >= LEAST_EVIDENCE))
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
-    keep = place[features] >= 0
-    features, owner, w, pace = place[features[keep]], owner[keep], np.zeros(len(used)), np.full(len(used), 1e-6)
+    kept = [p[p >= 0] for p in (place[d] for d in documents)]
+    features, owner = np.concatenate(kept), np.repeat(np.arange(len(kept)), [len(k) for k in kept])
+    w, pace = np.zeros(len(used)), np.full(len(used), 1e-6)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-bias - np.bincount(owner, w[features], len(documents))))
         slope = np.bincount(features, (p - good)[owner], len(used)) / len(documents) + decay * w
@@ -106,7 +104,7 @@ class QualityModel:
 
 
 def _scores(view: View, documents: list[np.ndarray]) -> np.ndarray:
-    return view.scores(np.concatenate([*documents, np.zeros(0, np.int32)]).astype(np.int64), np.cumsum([0, *map(len, documents)]))
+    return view.scores(np.concatenate([*documents, np.zeros(0, np.int32)]), np.cumsum([0, *map(len, documents)]))
 
 
 def regression(x: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -164,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), page_features(docs).alias("page"))
     some = rows.join(about(told, F.col("doc_id"), labelled), "doc_id").unionByName(about(rows.join(told, "doc_id", "left_anti"), F.col("doc_id"), unlabelled).withColumn("good", F.lit(None).cast("double")))
     table = some.select("text", "page", "good").mapInArrow(features, "text array<int>, page array<int>, good double").toArrow()
-    lists = lambda name: [np.array(x.values, np.int64) for x in table.column(name)]
+    lists = lambda name: [x.values.to_numpy() for x in table.column(name)]
     return co_train(lists("text"), lists("page"), table.column("good").to_numpy())
 
 
