@@ -67,4 +67,4 @@ def conversations(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.transform(F.filter(quote_lines(F.col("text")), lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
     placed = reach.withColumnRenamed("top", "conversation_id").join(links, "message_id", "left")
     kept = messages.drop("parent_id", "conversation_id", "depth")
-    return kept.withColumn("text", F.trim(own)).join(placed, "message_id")
+    return kept.withColumn("text", F.regexp_replace(own, r"^\s+|\s+$", "")).join(placed, "message_id")
