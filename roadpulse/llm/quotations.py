@@ -57,14 +57,17 @@ def conversations(messages: DataFrame) -> DataFrame:
     double in length each round, so a chain of n messages takes log n rounds, and no
     conversation has to fit into one task. Null and empty texts begin conversations.
     """
-    links = reuse(reply_links(messages))
-    reach = reuse(messages.select("message_id").join(links, "message_id", "left").select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth")))
-    while True:
-        above = reach.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        if not reach.join(above, "top", "left_semi").limit(1).count():
-            break
-        reach = reuse(reach.join(above, "top", "left").select("message_id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
+    moving = reuse(reply_links(messages)).select("message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
+    placed = moving.limit(0)
+    while not moving.isEmpty():
+        # Each unplaced message goes on to where its top has got; a top that answers nothing is a beginning.
+        tops = placed.withColumn("placed", F.lit(True)).union(moving.withColumn("placed", F.lit(False)))
+        above = tops.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), "placed")
+        gone_on = [F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")]
+        step = reuse(moving.join(above, "top", "left").select("message_id", "parent_id", *gone_on, F.coalesce("placed", F.lit(True)).alias("placed")))
+        placed = placed.union(step.where("placed").drop("placed"))
+        moving = step.where("not placed").drop("placed")
     own = F.array_join(F.transform(F.filter(quote_lines(F.col("text")), lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    placed = reach.withColumnRenamed("top", "conversation_id").join(links, "message_id", "left")
-    kept = messages.drop("parent_id", "conversation_id", "depth")
-    return kept.withColumn("text", F.regexp_replace(own, r"^\s+|\s+$", "")).join(placed, "message_id")
+    kept = messages.drop("parent_id", "conversation_id", "depth").withColumn("text", F.regexp_replace(own, r"^\s+|\s+$", ""))
+    found = kept.join(placed.withColumnRenamed("top", "conversation_id"), "message_id", "left")
+    return found.withColumns({"conversation_id": F.coalesce("conversation_id", "message_id"), "depth": F.coalesce("depth", F.lit(0))})
