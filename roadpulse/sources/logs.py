@@ -39,7 +39,9 @@ NOT_CSV, EMPTY, UNCOMMITTED, TOO_MANY_COLUMNS, LOADED = (
 
 # A cell after its comma: quoted, with backslash escapes, or plain. Possessive
 # repeats keep very long cells off the stack.
-_CELL = r',("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+)'
+_CELL = r'(?s),("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+)'
+# A CSV record with its line end; quoted cells may hold line breaks.
+_RECORD = r'(?s)((?:(?:"[^"\\]*+(?:\\.[^"\\]*+)*+")?+[^,\n]*+,)*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+")?+[^,\n]*+)\n'
 # Plain decimal numbers only: no NaN, infinities or hex.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -57,6 +59,12 @@ def split_cells(line: Column) -> Column:
     return F.transform(raw, lambda c: F.when(c.startswith('"') & (F.length(c) > 1), plain(c)).otherwise(c))
 
 
+def split_records(text: Column) -> Column:
+    """The CSV records of a file's text, without their line ends."""
+    closed = F.concat(F.regexp_replace(text, r"\r?\n\z", ""), F.lit("\n"))
+    return F.transform(F.regexp_extract_all(closed, F.lit(_RECORD), 1), lambda line: F.regexp_replace(line, r"\r\z", ""))
+
+
 def file_outcome_before_content(files: DataFrame) -> Column:
     """Why a file is not read, judged by name, size and commit state only;
     null for a file whose content is read."""
@@ -215,12 +223,12 @@ def scan_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     rel = F.replace(_same_path(F.col("abs_path")), F.lit(root), F.lit(""))
     listing = _list_files(spark, fs, jvm_path, root).filter(~F.col("file_path").contains("_spark_metadata"))
     commits = committed_files(spark, folder.rstrip("/") + "/output")
-    commits = commits.withColumn("abs_path", _same_path(F.col("abs_path")))
+    commits = commits.select(_same_path(F.col("abs_path")).alias("abs_path"), F.lit(True).alias("committed"))
     files = listing.join(commits, "abs_path", "left").select(
         "file_path",
         "size_bytes",
         "modified_ts",
-        F.col("batch_id"),
+        F.lit(None).cast("long").alias("batch_id"),
         F.when(F.col("file_path").startswith("output/"), F.coalesce(F.col("committed"), F.lit(False))).alias(
             "committed"
         ),
@@ -231,9 +239,8 @@ def scan_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         .withColumn("file_path", rel)
         .filter(~F.col("file_path").contains("_spark_metadata"))
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = raw.filter(F.col("value") != F.lit("")).select(
-        "file_path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
+        "file_path", F.posexplode(split_records(F.col("value"))).alias("pos", "line")
     ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     return files, lines
 

@@ -1,12 +1,11 @@
 """Decoding and validating reading messages (the classifier's input side).
 
-A message value is UTF-8 JSON. It is decoded once with a fixed schema;
-``from_json`` nulls a single field on a type mismatch (``140.0`` or
-``"140"`` for the integer ``vehicles``), accepts the strings ``NaN`` and
-``Infinity`` for doubles, and flags the record in a corrupt-record column.
-Whether the value is a JSON object at all is decided by three cheap tests:
-valid UTF-8, a leading ``{``, and, only for the rare flagged records, a
-second strict parse with ``try_parse_json``.
+A message value is a UTF-8 JSON object. It is decoded in one parse with a fixed
+schema, inside a wrapper object whose last field is found only if the value ends
+where its object ends. A field of another type than the schema's is null: text
+fields take JSON strings, ``vehicles`` integers (not ``140.0`` or ``"140"``), the
+others numbers or one of the strings ``NaN``, ``Infinity`` and ``-Infinity``. Only
+records that the parser flags are searched for those strings.
 """
 
 from __future__ import annotations
@@ -21,13 +20,17 @@ from roadpulse.functions.materialize import with_computed_once
 from roadpulse.functions.timefmt import parse_iso_local
 from roadpulse.schemas import READING_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(list(READING_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
+_CORRUPT, _END = "_corrupt_record", "end of message"
+_TEXT_FIELDS = tuple(f.name for f in READING_SCHEMA if isinstance(f.dataType, T.StringType))
+# As variants, text fields keep the type that they had in JSON.
+_FIELDS = T.StructType([T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else f.dataType) for f in READING_SCHEMA])
+_DECODE_SCHEMA = T.StructType().add("value", _FIELDS).add(_END, T.IntegerType()).add(_CORRUPT, T.StringType())
 _DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 # Reasons a message is not a reading, in the order they are tested.
@@ -37,24 +40,25 @@ MESSAGE_KEY = ("msg_partition", "msg_offset")
 CLASSIFIED_COLUMNS = MESSAGE_KEY + READING_FIELDS
 
 
-def decode_value(value: Column) -> Column:
-    """Decode a binary message value to a struct of the eight reading fields
-    plus ``is_object``. Anything that is not a JSON object gives all fields
-    null. (For whole relations prefer :func:`decode_messages`, which parses
-    each value exactly once.)"""
-    text = value.cast("string")
-    return _fields_from_parse(F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS), text)
+def _parse(text: Column) -> Column:
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":1}}'))
+    return F.from_json(wrapped, _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
 def _fields_from_parse(parsed: Column, text: Column) -> Column:
-    is_object = (
-        F.is_valid_utf8(text)
-        & parsed.isNotNull()
-        & text.rlike(r"^\s*\{")
-        & (parsed[_CORRUPT].isNull() | F.try_parse_json(text).isNotNull())
-    )
-    fields = [F.when(is_object, parsed[f]).alias(f) for f in READING_FIELDS]
-    return F.struct(*fields, F.coalesce(is_object, F.lit(False)).alias("is_object"))
+    """The eight reading fields plus ``is_object``; all null if the value is no JSON object."""
+    is_object = F.coalesce(F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & parsed[_END].isNotNull(), F.lit(False))
+
+    def typed(field: T.StructField) -> Column:
+        value = parsed["value"][field.name]
+        if field.name in _TEXT_FIELDS:
+            return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        if isinstance(field.dataType, T.DoubleType):
+            word = F.get_json_object(text, f"$.{field.name}")
+            return F.when(value.isNull() & parsed[_CORRUPT].isNotNull() & word.isin("NaN", "Infinity", "-Infinity"), word.try_cast("double")).otherwise(value)
+        return value
+
+    return F.struct(*[F.when(is_object, typed(f)).alias(f.name) for f in READING_SCHEMA], is_object.alias("is_object"))
 
 
 def reject_reason(d: Column) -> Column:
@@ -80,7 +84,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     parsed = with_computed_once(
         messages,
         [*MESSAGE_KEY, *keep],
-        _p=F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS),
+        _p=_parse(text),
         _t=text,
     )
     base = parsed.select(*MESSAGE_KEY, *keep, _fields_from_parse(F.col("_p"), F.col("_t")).alias("_d"))

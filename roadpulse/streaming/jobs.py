@@ -1,20 +1,20 @@
 """Structured Streaming jobs. Each ``start_*`` function takes a streaming
 DataFrame and output folders and returns the running ``StreamingQuery``;
 the trigger is a parameter (``processingTime`` for live runs,
-``availableNow`` for backfills). Every sink is exactly-once after a
-restart: file sinks through their commit log, ``foreachBatch`` writers by
-replacing the output of the batch id they are given.
+``availableNow`` for backfills). Tables are exactly-once after a restart:
+file sinks through their commit log, ``foreachBatch`` writers by replacing
+the output of the batch id they are given. Messages published to Kafka can
+repeat when a batch is retried.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadpulse.config import HIGH, LOW, MEDIUM, READING_FIELDS, TICK_SECONDS
 from roadpulse.functions.rounding import format_fixed
@@ -34,7 +34,6 @@ from roadpulse.sources.messages import (
     with_event_time,
 )
 from roadpulse.sources.responses import reading_messages, readings_from_triaged, triage
-from roadpulse.streaming import replays
 from roadpulse.streaming.sinks import CSV_LOG_OPTIONS, kafka_sink_options
 
 SNAPSHOT_COLUMNS = tuple(f for f in READING_FIELDS if f != "location")
@@ -71,7 +70,8 @@ def start_classifier(
 
 
 def read_reading_log(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The classifier's CSV output read back through its commit log."""
+    """The classifier's CSV output read back through its commit log. A line
+    break inside a quoted cell is part of it, so a file is read by one task."""
     schema = T.StructType(
         [
             T.StructField("location", T.StringType()),
@@ -86,7 +86,7 @@ def read_reading_log(spark: SparkSession, log_folder: str) -> DataFrame:
             T.StructField("msg_offset", T.LongType()),
         ]
     )
-    opts = {**CSV_LOG_OPTIONS, "emptyValue": ""}
+    opts = {**CSV_LOG_OPTIONS, "emptyValue": "", "multiLine": "true"}
     df = spark.read.schema(schema).options(**opts).csv(log_folder)
     return df.select(*MESSAGE_KEY, *READING_FIELDS)
 
@@ -380,8 +380,8 @@ def start_level_alerts(
 ) -> StreamingQuery:
     """Alerts for readings that enter HIGH, kept in a day-partitioned table.
 
-    Replays are removed by the stream's own deduplication state on the
-    message bytes. Readings are stored by event day, with each location's
+    Replays have the event time of their original, so they are removed when
+    a day is read, and the stream itself keeps no state. Readings are stored by event day, with each location's
     last level per day beside them. A batch whose earliest reading falls on
     day D can only change alerts from D on, so it recomputes the alerts of
     the locations it touches for days D onward, seeded with each location's
@@ -393,9 +393,8 @@ def start_level_alerts(
     store = os.path.join(folder, "readings")
     last_dir = os.path.join(folder, "day_last")
     alerts_dir = os.path.join(folder, "alerts")
-    firsts = messages.dropDuplicates(["msg_value"])
-    timed = with_event_time(classify_messages(firsts, keep=("msg_ts",))).filter(F.col("event_time").isNotNull())
-    timed = timed.withColumn("day", F.to_date("event_time"))
+    timed = with_event_time(classify_messages(messages, keep=("msg_ts", "msg_value"))).filter(F.col("event_time").isNotNull())
+    timed = timed.withColumns({"day": F.to_date("event_time"), "message": F.sha2("msg_value", 256)}).drop("msg_value")
     reading_schema = timed.schema
     last_schema = "location string, level string, ord struct<t:timestamp_ntz,ts:timestamp_ntz,p:int,o:bigint>, day date"
     alert_schema = T.StructType(
@@ -408,6 +407,10 @@ def start_level_alerts(
         ]
     )
 
+    def first_deliveries(stored: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct("*"), F.struct("msg_ts", "msg_partition", "msg_offset"))
+        return stored.groupBy("day", "message").agg(first.alias("first")).select("first.*")
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = reuse(batch)
         days = [r[0] for r in new.select("day").distinct().collect()]
@@ -415,7 +418,7 @@ def start_level_alerts(
             return
         first_day = min(days)
         new.write.mode("overwrite").partitionBy("day").parquet(os.path.join(store, f"batch_id={batch_id}"))
-        stored = _read_days(spark, store, reading_schema, F.col("day").isin(days))
+        stored = first_deliveries(_read_days(spark, store, reading_schema, F.col("day").isin(days)))
         day_last = stored.groupBy("location", "day").agg(
             F.max_by("congestion_level", topic_order_key()).alias("level"), F.max(topic_order_key()).alias("ord")
         )
@@ -423,7 +426,7 @@ def start_level_alerts(
 
         touched = new.select("location").distinct()
         since = F.col("day") >= F.lit(first_day)
-        recent = _read_days(spark, store, reading_schema, since).join(touched, "location", "left_semi")
+        recent = first_deliveries(_read_days(spark, store, reading_schema, since).join(touched, "location", "left_semi"))
         before = _read_days(spark, last_dir, last_schema, F.col("day") < F.lit(first_day)).join(
             touched, "location", "left_semi"
         )
@@ -468,28 +471,50 @@ def start_stream_dedup(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Drop replays within one hour of arrival time, with per-value state
-    that expires an hour after the newest copy (event-time timeout on the
-    arrival time)."""
-    m = messages.select("msg_partition", "msg_offset", "msg_ts", "msg_value").withColumn(
-        "_ts", F.col("msg_ts").cast("timestamp")
-    )
-    out = (
-        m.withWatermark("_ts", "1 hour")
-        .groupBy("msg_value")
-        .applyInPandasWithState(
-            replays.drop_recent_copies,
-            replays.OUTPUT_SCHEMA,
-            replays.STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    w = out.writeStream.format("parquet").outputMode("append")
-    w = w.option("path", folder).option("checkpointLocation", checkpoint)
+    """Drop messages that repeat an earlier one's bytes within an hour of
+    arrival time. Read the result with :func:`read_deduplicated`.
+
+    Messages are remembered until every topic partition has got an hour past
+    them. If a partition lags, its messages are still compared with all that
+    they could repeat or precede; a message that was kept and turns out to
+    repeat one that came in later is withdrawn."""
+    spark = messages.sparkSession
+    columns = ["msg_partition", "msg_offset", "msg_ts", "msg_value"]
+    memory, arrived = os.path.join(folder, "memory"), os.path.join(folder, "arrived")
+    schema = "msg_partition int, msg_offset long, msg_ts timestamp_ntz, msg_value binary, kept boolean"
+    hour = F.expr("INTERVAL 1 HOUR")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        known = read_versioned(spark, memory, schema, before=batch_id).withColumn("new", F.lit(False))
+        every = known.unionByName(batch.select(*columns, F.lit(True).alias("kept"), F.lit(True).alias("new")))
+        earlier = F.lag("msg_ts").over(Window.partitionBy("msg_value").orderBy("msg_ts", "msg_partition", "msg_offset"))
+        judged = reuse(every.withColumn("repeats", F.coalesce(F.col("msg_ts") <= earlier + hour, F.lit(False))))
+
+        before = read_versioned(spark, arrived, "msg_partition int, msg_ts timestamp_ntz", before=batch_id)
+        newest = reuse(before.unionByName(judged.select("msg_partition", "msg_ts")).groupBy("msg_partition").agg(F.max("msg_ts").alias("msg_ts")))
+        slowest = newest.agg(F.min("msg_ts")).first()[0]
+
+        of_batch = lambda name: os.path.join(folder, name, f"batch_id={batch_id}")
+        judged.filter("new and not repeats").select(*columns).write.mode("overwrite").parquet(of_batch("kept"))
+        judged.filter("not new and kept and repeats").select("msg_partition", "msg_offset").write.mode("overwrite").parquet(of_batch("withdrawn"))
+        remembered = judged.filter(F.col("msg_ts") + hour >= F.lit(slowest)).withColumn("kept", F.col("kept") & ~F.col("repeats"))
+        write_version(newest, arrived, batch_id)
+        write_version(remembered.drop("new", "repeats"), memory, batch_id)
+
+    w = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
 
+def read_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that :func:`start_stream_dedup` kept and didn't withdraw."""
+    key = "msg_partition int, msg_offset long"
+    if not _exists(spark, os.path.join(folder, "kept")):
+        return spark.createDataFrame([], f"{key}, msg_ts timestamp_ntz, msg_value binary")
+    kept = spark.read.schema(f"{key}, msg_ts timestamp_ntz, msg_value binary").parquet(os.path.join(folder, "kept")).drop("batch_id")
+    withdrawn = spark.read.schema(key).parquet(os.path.join(folder, "withdrawn")).drop("batch_id")
+    return kept.join(withdrawn, ["msg_partition", "msg_offset"], "left_anti")
+
+
 # -- the producer -------------------------------------------------------------
 
 
@@ -630,9 +655,8 @@ def start_log_folder_snapshot(
     Each batch splits its files into numbered lines inside the tasks and is
     merged into the stored snapshot as in :func:`start_log_snapshot`; every
     file is read once and history is never reread."""
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = files.filter(F.col("value") != F.lit("")).select(
-        "file_path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"), "size_bytes", "modified_ts"
+        "file_path", F.posexplode(logs.split_records(F.col("value"))).alias("pos", "line"), "size_bytes", "modified_ts"
     ).select(
         "file_path",
         (F.col("pos") + 1).cast("int").alias("line_no"),
@@ -689,5 +713,6 @@ __all__ = [
     "read_live_kpis",
     "read_live_trend",
     "read_level_alerts",
+    "read_deduplicated",
     "run_to_end",
 ]

@@ -10,7 +10,8 @@ from roadpulse.functions.timefmt import iso_text
 from roadpulse.operators.kpis import exact_mean
 from roadpulse.plans import streams, topic
 from roadpulse.schemas import TABLE_SCHEMAS
-from roadpulse.sources.logs import bad_log_files, load_log_readings
+from roadpulse.sources.logs import bad_log_files, load_log_readings, scan_log_folder
+from roadpulse.sources.messages import decode_messages
 from roadpulse.streaming import jobs
 
 DAY = dt.datetime(2026, 3, 2)
@@ -98,3 +99,41 @@ def test_times_do_not_depend_on_the_session_zone(spark):
         assert tuple(row) == (text, f"{text}.050100")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("body, location, speed, reason", [
+    ('{"location": "a", "vehicles": 1, "ratio": 1, "current_speed": "-Infinity"}', "a", float("-inf"), None),
+    ('{"location": 123, "vehicles": 1, "ratio": 1}', None, None, "no_location"),
+    ('{"location": true, "vehicles": 1, "ratio": 1}', None, None, "no_location"),
+    ('{"location": "a", "vehicles": 1, "ratio": "+INF"}', "a", None, "no_ratio"),
+    ('{"location": "a", "vehicles": 1, "ratio": NaN}', None, None, "not_json"),
+    ('{"location": "a", "vehicles": 1, "ratio": 1} more', None, None, "not_json"),
+    ('{"location": "a", "vehicles": 1, "ratio": 1}}', None, None, "not_json"),
+    ('{"location": "a"}, {"location": "b"}', None, None, "not_json"),
+    ("{}", None, None, "no_location"),
+])
+def test_strict_decoding(spark, body, location, speed, reason):
+    row = decode_messages(table(spark, [(0, 0, DAY, "traffic", None, bytearray(body.encode()))])).first()
+    assert (row.location, row.current_speed, row.reason) == (location, speed, reason)
+
+
+def test_line_breaks_survive_the_reading_log(spark, tmp_path):
+    names = ["two\nlines", 'a "quoted", one\\', " x "]
+    log = tmp_path / "output"
+    start = lambda messages, _, checkpoint: jobs.start_classifier(messages, str(log), checkpoint)
+    in_batches(spark, tmp_path, start, [[message(i, name, DAY, 30.0)] for i, name in enumerate(names)])
+    (log / "left-over.csv").write_bytes(next(log.glob("part-*.csv")).read_bytes())
+    assert sorted(r.location for r in jobs.read_reading_log(spark, str(log)).collect()) == sorted(names)
+    found = load_log_readings(*scan_log_folder(spark, str(tmp_path)))
+    assert sorted(r.location for r in found.where("file_path like 'output/%'").collect()) == sorted(names)
+
+
+def test_replays_with_a_lagging_partition(spark, tmp_path):
+    def copy(partition, offset, hours, text):
+        return partition, offset, DAY + dt.timedelta(hours=hours), "traffic", None, bytearray(text.encode())
+
+    first = [copy(0, 0, 0, "a"), copy(1, 0, 0, "b"), copy(0, 1, 0.5, "a"), copy(0, 2, 5, "c"), copy(0, 3, 9, "a")]
+    behind = [copy(1, 1, 0.9, "b"), copy(1, 2, 1.2, "d"), copy(1, 3, 4.5, "c")]
+    in_batches(spark, tmp_path, jobs.start_stream_dedup, [first, behind])
+    kept = {(r.msg_partition, r.msg_offset) for r in jobs.read_deduplicated(spark, f"{tmp_path}/out").collect()}
+    assert kept == {(0, 0), (1, 0), (0, 3), (1, 2), (1, 3)}
