@@ -98,13 +98,17 @@ def covered(places: np.ndarray, size: int, length: int) -> np.ndarray:
     return np.cumsum(steps)[:length] > 0
 
 
-def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
+def bins_for(docs: DataFrame) -> int:
+    """Number of bins that leaves about BIN_HASHES hashes to each, a word having 6 bytes."""
+    return 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6 / BIN_HASHES)
+
+
+def repeated_windows(docs: DataFrame, bins: int, window: int = 13) -> DataFrame:
     """Starts (doc_id, places) of the windows of each document that also start in a smaller one.
 
     docs: doc_id (long, unique, not null) and text.
     """
     block = (window + 1) // 2
-    bins = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6 / BIN_HASHES)
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,6 +142,7 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     A null text has no words and leaves an empty one. doc_id must be unique; rows
     without one are left out.
     """
+    bins = bins_for(docs)
     # All steps read the same shuffled texts; the filter is the one that joins add.
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id is not null").repartition(F.col("doc_id"))
 
@@ -155,7 +160,7 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 left.append(b" ".join([data[s:e] for s, e in zip((part.starts[keep] - part.texts[i]).tolist(), (part.ends[keep] - part.texts[i]).tolist(), strict=True)]).decode())
         return pa.StructArray.from_arrays([pa.array(words, pa.int32()), pa.array(removed, pa.int32()), pa.array(left, pa.string())], ["n_words", "n_removed", "text_left"])
 
-    starts = repeated_windows(docs.select("doc_id", "text"), window).withColumnRenamed("places", "_places")
+    starts = repeated_windows(docs.select("doc_id", "text"), bins, window).withColumnRenamed("places", "_places")
     return docs.join(starts, "doc_id", "left").withColumn("_cut", cut(F.col("text"), F.coalesce("_places", F.array().cast(ArrayType(IntegerType()))))).select(*docs.columns, "_cut.*")
 
 
