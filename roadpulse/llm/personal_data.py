@@ -261,7 +261,9 @@ def find_personal_data(docs: DataFrame, field: Field, text: str = "text") -> Dat
 
 
 def mask_personal_data(docs: DataFrame, field: Field) -> DataFrame:
-    """Replace each span in `text` by its kind in angle brackets; of overlapping spans the first counts.
+    """Replace each span in `text` by its kind in angle brackets.
+
+    Of a span that begins inside another, what goes on past the other's end is replaced too.
 
     Other columns stay; `n_chars`, if present, becomes the new length.
     """
@@ -272,7 +274,7 @@ def mask_personal_data(docs: DataFrame, field: Field) -> DataFrame:
         for text, found in zip(texts, spans, strict=True):
             text, parts, done = text.as_py(), [], 0
             for s in sorted(found.as_py() or [], key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= done:
+                if s["end"] > done:
                     parts += [text[done : s["start"]], f"<{s['kind']}>"]
                     done = s["end"]
             out.append(text if text is None else "".join(parts) + text[done:])

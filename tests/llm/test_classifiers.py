@@ -46,6 +46,9 @@ def test_personal_data_in_other_forms(spark):
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs, field).collect()}
     assert masked[7].startswith("call <phone> or ") and "mail <email>, not 1.2.3 or" in masked[7]
     assert masked[99] is None and masked[98] == ""
+    # Made-up number and address that share digits: nothing of either stays.
+    overlapping = spark.createDataFrame([(1, "Tel +49 30 1234567 4711bob@x.com now")], "doc_id long, text string")
+    assert personal_data.mask_personal_data(overlapping, field).first().text == "Tel <phone><email> now"
     again = personal_data.Field(field.features, field.chain, 6.0)  # repeats must agree
     spans = personal_data.pattern_spans(text)
     assert ("phone", 26, 40) in personal_data.added_spans(text, spans, again)
