@@ -1,7 +1,8 @@
 """Find benchmark items inside documents with SimHash windows.
 
 Each item has a SimHash fingerprint of its weighted word shingles. Documents are
-read through windows of exactly an item's number of words. Fingerprints are cut
+read through windows of exactly an item's number of words; one with fewer words
+is a single window. Fingerprints are cut
 into blocks: two that differ in at most `RADIUS` bits differ in at most
 RADIUS / BLOCKS bits of some block, so looking up items by near blocks finds all
 within the radius. Candidates are then verified by the exact weighted similarity
@@ -100,20 +101,22 @@ def found_items(words: np.ndarray, marked: dict[int, np.ndarray], bench: Benchma
     best: dict[int, tuple[float, int, int]] = {}
     for length, items in bench.by_length.items():
         k = min(shingle, length)
-        at, run = marked.get(k, ()), length - k + 1
-        if not len(at) or len(words) < length:
+        size = min(length, len(words))
+        at, run = marked.get(k, ()), size - k + 1
+        # A shorter document can't be more alike than its share of the item's shingles.
+        if not len(at) or run / (length - k + 1) < least:
             continue
         # Windows that hold a marked shingle, in stretches that touch.
         cuts = np.flatnonzero(np.diff(at) > run)
         for first, last in zip(at[np.r_[0, cuts + 1]], at[np.r_[cuts, len(at) - 1]], strict=True):
-            a, b = max(0, first - run + 1), min(len(words) - length, last)
+            a, b = max(0, first - run + 1), min(len(words) - size, last)
             if a > b:
                 continue
-            own = window_hashes(words[a : b + length], k)
+            own = window_hashes(words[a : b + size], k)
             for w, i in near(fingerprints(own, run), np.array(items.prints, np.uint64)):
                 alike = similarity(own[w : w + run], items.shingles[i])
                 if alike >= least and alike > best.get(items.ids[i], (0, 0, 0))[0]:
-                    best[items.ids[i]] = (float(alike), int(a + w), length)
+                    best[items.ids[i]] = (float(alike), int(a + w), size)
     return best
 
 

@@ -25,3 +25,11 @@ def test_finds_exact_and_edited_passages_only(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted(planted)
     assert all(r.similarity >= 0.8 for r in found)
     assert leaks(table, bench.limit(0)).count() == leaks(table.limit(0), bench).count() == 0
+
+
+def test_documents_shorter_than_an_item(spark):
+    item = [f"w{i}" for i in range(50)]  # made-up benchmark item
+    texts = [item[:-1], item[1:], item[5:45], item[:41], item[:40], item[:4], ["x"] * 49]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: (round(r.similarity * 46), r.first_word, r.n_words) for r in found} == {0: (45, 0, 49), 1: (45, 0, 49), 3: (37, 0, 41)}
