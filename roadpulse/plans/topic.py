@@ -315,36 +315,50 @@ def level_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_anomalies(spark: SparkSession, data_dir: str, min_group: int = 30, z_limit: float = 3.0) -> DataFrame:
     """Readings more than ``z_limit`` population standard deviations from
-    their location's mean at that hour of day. Speeds of a million km/h and
-    more are faults of another kind and are left out."""
+    their location's mean at that hour of day. Every finite speed counts.
+    Groups with a speed of a million km/h or more, whose squares don't fit
+    exact decimals, get moments in doubles; these are taken around a running
+    mean, and of scaled speeds where squares don't fit doubles either."""
     r = first_timed_readings(spark, data_dir).filter(
         F.col("current_speed").isNotNull()
         & ~F.isnan("current_speed")
-        & (F.abs(F.col("current_speed")) < F.lit(1e6))
+        & (F.abs(F.col("current_speed")) < F.lit(float("inf")))
     )
     r = r.withColumn("_hour", F.hour("event_time"))
-    x = F.col("current_speed").cast(EXACT)
+    speed = F.col("current_speed").cast("double")
+    x = F.when(F.abs(speed) < F.lit(1e6), F.col("current_speed").try_cast(EXACT))
+    scale = F.lit(2.0**-600)
     stats = r.groupBy("location", "_hour").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(x).alias("_s1"),
         F.sum(x * x).alias("_s2"),
-        F.min(x).alias("_low"),
-        F.max(x).alias("_high"),
+        F.min(speed).alias("_low"),
+        F.max(speed).alias("_high"),
+        F.avg(speed).alias("_m"),
+        F.stddev_pop(speed).alias("_d"),
+        F.avg(speed * scale).alias("_scaled_m"),
+        F.stddev_pop(speed * scale).alias("_scaled_d"),
     )
     # Population variance from exact decimal moments: (n*s2 - s1^2) / n^2.
     var = (F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double") / (
         F.col("_n").cast("double") * F.col("_n").cast("double")
     )
+    largest = F.greatest(F.abs(F.col("_low")), F.abs(F.col("_high")))
+
+    def fitting(exact, double, scaled):
+        return F.when(largest < F.lit(1e6), exact).when(largest < F.lit(1e140), double).otherwise(scaled)
+
     stats = stats.select(
         "location",
         "_hour",
         "_n",
         (F.col("_low") < F.col("_high")).alias("_varies"),
-        (F.col("_s1").cast("double") / F.col("_n")).alias("_mean"),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("_sd"),
+        fitting(F.lit(1.0), F.lit(1.0), scale).alias("_scale"),
+        fitting(F.col("_s1").cast("double") / F.col("_n"), F.col("_m"), F.col("_scaled_m")).alias("_mean"),
+        fitting(F.sqrt(F.greatest(var, F.lit(0.0))), F.col("_d"), F.col("_scaled_d")).alias("_sd"),
     ).filter((F.col("_n") >= min_group) & F.col("_varies") & (F.col("_sd") > 0))
     j = r.join(stats, ["location", "_hour"], "inner")
-    z = (F.col("current_speed") - F.col("_mean")) / F.col("_sd")
+    z = (F.col("current_speed") * F.col("_scale") - F.col("_mean")) / F.col("_sd")
     return j.select(*MESSAGE_KEY, "location", "event_time", "current_speed", z.alias("z")).filter(
         F.abs(F.col("z")) > F.lit(z_limit)
     )

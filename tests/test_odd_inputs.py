@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,13 @@ def test_replays_with_a_lagging_partition(spark, tmp_path):
     in_batches(spark, tmp_path, jobs.start_stream_dedup, [first, behind])
     kept = {(r.msg_partition, r.msg_offset) for r in jobs.read_deduplicated(spark, f"{tmp_path}/out").collect()}
     assert kept == {(0, 0), (1, 0), (0, 3), (1, 2), (1, 3)}
+
+
+def test_speeds_of_faulty_sensors_are_anomalies(spark, tmp_path):
+    # Made-up sites with one absurd speed each among usual ones.
+    faults = {"A": 1e6, "B": -2.5e9, "C": 1e25, "D": 1.7e308, "E": 1e150}
+    rows = [message(100 * k + i, site, DAY + dt.timedelta(seconds=i), fault if i == 7 else 40.0 + i % 3) for k, (site, fault) in enumerate(faults.items()) for i in range(40)]
+    table(spark, rows).write.parquet(f"{tmp_path}/traffic_messages.parquet")
+    found = topic.speed_anomalies(spark, str(tmp_path)).collect()
+    # One far value among n lies sqrt(n - 1) deviations off.
+    assert {r.location: (r.current_speed, r.z) for r in found} == {site: (v, pytest.approx(math.copysign(39**0.5, v), rel=1e-4)) for site, v in faults.items()}
