@@ -81,31 +81,51 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.transform(F.split(text, "\n"), plain), hashed)
 
 
-def common_lines(docs: DataFrame, least_documents: int = 10, share: float = 0.1) -> DataFrame:
-    """Per host, the hashes of lines in over `share` of its documents, and in `least_documents` at least.
+def host_lines(text: Column) -> Column:
+    """Hashes of the text's lines together with the host, the column source; null is a host too."""
+    host = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    return F.transform(line_hashes(text), lambda line: F.when(line.isNotNull(), F.xxhash64(host, line)))
 
-    The host is the column source; null is one too. A line counts once a document.
-    A host has no more common lines than its documents have lines on average, divided by `share`.
-    """
-    host = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host")
-    lines = docs.select(host, F.explode(F.array_distinct(line_hashes(F.col("text").cast("string")))).alias("line")).where("line is not null")
-    often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
-    hosts = docs.groupBy(host).agg(F.count("*").alias("documents"))
-    return often.join(hosts, "host").where(F.col("n") > share * F.col("documents")).groupBy("host").agg(F.collect_list("line").alias("common"))
 
+#: Up to so many common lines go to every task; more are joined by a shuffle.
+BROADCAST_LINES = 1_000_000
 
-#: Common lines of up to so many hosts go to every task; more are joined by a shuffle.
-BROADCAST_HOSTS = 10_000
 
+def common_lines(lines: DataFrame, least_documents: int) -> DataFrame:
+    """The values of `line` (from host_lines, each once a document) that `least_documents` or more have.
 
-def without_common_lines(docs: DataFrame, **limits: float) -> DataFrame:
-    """Add `text_left`, the text without its host's common lines; see common_lines for the limits."""
-    common = reuse(common_lines(docs, **limits))
-    common = F.broadcast(common) if common.count() <= BROADCAST_HOSTS else common
-    joined = docs.withColumn("_host", F.coalesce(F.col("source").cast("string"), F.lit(""))).join(common.withColumnsRenamed({"host": "_host", "common": "_common"}), "_host", "left")
-    pairs = F.arrays_zip(F.split("text", "\n").alias("line"), line_hashes(F.col("text")).alias("hash"))
+    The limit is the same for every host: in a share of its documents, a large host could
+    repeat a line very often.
+    """
+    common = reuse(lines.where("line is not null").groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents).select("line"))
+    return F.broadcast(common) if common.count() <= BROADCAST_LINES else common
+
+
+def without_common_lines(docs: DataFrame, least_documents: int = 10) -> DataFrame:
+    """Add `text_left`, the text without lines that `least_documents` or more of its host have."""
+    lines = host_lines(F.col("text").cast("string"))
+    # Equal texts of a host lose the same lines.
+    key = F.xxhash64(F.coalesce(F.col("source").cast("string"), F.lit("")), "text")
+    had = reuse(docs.select(key.alias("_key"), F.array_distinct(lines).alias("_lines"))).select("_key", F.explode("_lines").alias("line"))
+    gone = had.join(common_lines(had, least_documents), "line").groupBy("_key").agg(F.collect_set("line").alias("_common"))
+    pairs = F.arrays_zip(F.split("text", "\n").alias("line"), lines.alias("hash"))
     left = F.array_join(F.transform(F.filter(pairs, lambda p: ~F.coalesce(F.array_contains("_common", p["hash"]), F.lit(False))), lambda p: p["line"]), "\n")
-    return joined.withColumn("text_left", F.when(F.col("_common").isNull(), F.col("text")).otherwise(left)).drop("_host", "_common")
+    return docs.withColumn("_key", key).join(gone, "_key", "left").withColumn("text_left", F.when(F.col("_common").isNull(), F.col("text")).otherwise(left)).drop("_key", "_common")
+
+
+def words_left(docs: DataFrame, least_documents: int = 10) -> DataFrame:
+    """Put the measures of word_measures and `n_words_left`, the words outside common lines, in place of `text`.
+
+    Texts are read once and not shuffled; only hashes and numbers of words are.
+    """
+    text = F.col("text").cast("string")
+    sizes = F.transform(F.split(text, "\n"), lambda line: F.size(words(line)))
+    numbered = docs.withColumns({"_row": F.monotonically_increasing_id(), "_hashes": host_lines(text), "_sizes": sizes})
+    rows = reuse(word_measures(numbered).drop("text"))
+    common = common_lines(rows.select(F.explode(F.array_distinct("_hashes")).alias("line")), least_documents)
+    lines = rows.select("_row", F.explode(F.arrays_zip(F.col("_hashes").alias("line"), F.col("_sizes").alias("n"))).alias("x")).select("_row", "x.*")
+    gone = lines.join(common, "line").groupBy("_row").agg(F.sum("n").alias("_gone"))
+    return rows.join(gone, "_row", "left").withColumn("n_words_left", F.col("n_words") - F.coalesce("_gone", F.lit(0))).drop("_row", "_hashes", "_sizes", "_gone")
 
 
 def document_line_rules(spark: SparkSession, data_dir: str, least_left: float = 0.3) -> DataFrame:
@@ -115,9 +135,7 @@ def document_line_rules(spark: SparkSession, data_dir: str, least_left: float =
     repeats, and those left with under `least_left` of their words once common
     lines are gone.
     """
-    docs = without_common_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    left = F.when(F.col("text_left") == F.col("text"), F.col("n_words")).otherwise(F.size(words(F.col("text_left"))))
-    measured = word_measures(docs).withColumn("n_words_left", F.coalesce(left.cast("long"), F.lit(0).cast("long")))
+    measured = words_left(read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return measured.select("doc_id", *measures, failed.alias("base_failed"), (~failed & (F.col("n_words_left") >= least_left * F.col("n_words"))).alias("kept"), "n_words_left")
