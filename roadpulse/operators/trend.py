@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from roadpulse.config import HIGH, LOW, MEDIUM, TREND_POINTS
 from roadpulse.functions.timefmt import ceil_to_seconds, floor_to_seconds
+from roadpulse.functions.rounding import round_half_even
 from roadpulse.operators.kpis import EXACT
 from roadpulse.session import reuse
 from roadpulse.operators.sequence import fill_and_previous, running_totals
 
 DAY_SECONDS = 86_400
 SUM_DECIMAL = "decimal(38,12)"
+# Values from 1e18 on are summed apart, by bands of nine powers of ten: one
+# decimal holds no sum of 2.5 and 1e25.
+LARGE, BAND_DIGITS, BAND_DECIMAL = 1e18, 9, "decimal(38,16)"
 
 
 def tick_spine(ticks: DataFrame, tick_seconds: int) -> DataFrame:
@@ -55,6 +59,26 @@ def _flag(c: Column) -> Column:
 
 
 _TICK_VALUES = ("v", "lvl", "s")
+_SUMS = {"vehicles": "v", "speed": "s"}
+
+
+def _finite(name: str) -> Column:
+    x = F.col(name).cast("double")
+    return F.when(F.abs(x) < float("inf"), x)
+
+
+def _band(x: Column) -> Column:
+    """The band of a large value's leading digit; null for other values."""
+    exponent = F.substring_index(x.cast("string"), "E", -1).try_cast("int")
+    return F.when(F.abs(x) >= LARGE, F.floor(exponent / BAND_DIGITS).cast("int"))
+
+
+def _part(x: Column, band: int) -> Column:
+    """What ``x`` adds to the sum of a band, exactly, in units of the band; 0 for values of other bands."""
+    text = x.cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int") - band * BAND_DIGITS
+    digits = F.substring_index(text, "E", 1).try_cast("decimal(18,16)") * F.pow(F.lit(10), exponent).try_cast("decimal(9,0)")
+    return F.when(_band(x) == band, digits).otherwise(0).cast(BAND_DECIMAL)
 
 
 def reduce_to_ticks(
@@ -67,16 +91,16 @@ def reduce_to_ticks(
     """One row per location and tick: the last vehicles, level and speed
     in ``order`` among the location's readings of that tick, each with the
     order key it came from (``<c>_ord``). A reading at time ``e`` belongs to
-    the first tick at or after ``e``. Values beyond 1e18 don't fit the exact
-    sums and count as missing. A partial aggregation, so hot locations are
-    reduced before the shuffle."""
+    the first tick at or after ``e``. NaN and infinite values count as
+    missing. A partial aggregation, so hot locations are reduced before the
+    shuffle."""
     r = readings.filter(F.col(time_col).isNotNull() & F.col(key).isNotNull()).select(
         key,
         ceil_to_seconds(F.col(time_col), tick_seconds).alias("tick"),
         order.alias("_ord"),
-        F.col("vehicles").try_cast(EXACT).alias("v"),
+        _finite("vehicles").alias("v"),
         F.col("congestion_level").alias("lvl"),
-        F.when(~F.isnan("current_speed"), F.col("current_speed")).try_cast(EXACT).alias("s"),
+        _finite("current_speed").alias("s"),
     )
     aggs = []
     for c in _TICK_VALUES:
@@ -98,11 +122,14 @@ def merge_ticks(stored: DataFrame, batch: DataFrame, key: str = "location") -> D
 
 def series_from_ticks(per: DataFrame, tick_seconds: int, key: str = "location") -> DataFrame:
     """Per tick (``tick``): ``locations``, ``high``, ``medium``, ``low``,
-    ``sum_vehicles``, ``n_vehicles``, ``n_speed`` and ``sum_speed`` over the
-    state as of the tick, from a per-tick reduction."""
+    and what :func:`state_mean` needs: for vehicles and speed the sum, the
+    number of values, and what values from 1e18 on add to the mean. All are
+    over the state as of the tick, from a per-tick reduction."""
     per = reuse(per.select(key, "tick", *_TICK_VALUES).withColumn("day", floor_to_seconds(F.col("tick"), DAY_SECONDS)))
+    # A double spans 308 powers of ten, so there are few bands; mostly none.
+    found = per.agg(*[F.sort_array(F.collect_set(_band(F.col(c)))).alias(name) for name, c in _SUMS.items()]).first()
+    bands = [(name, c, band) for name, c in _SUMS.items() for band in found[name]]
     per = fill_and_previous(per, key, "tick", "day", list(_TICK_VALUES))
-    zero = F.lit(0).cast(SUM_DECIMAL)
 
     def now(c: str) -> Column:
         return F.col(f"{c}_ff")
@@ -110,27 +137,31 @@ def series_from_ticks(per: DataFrame, tick_seconds: int, key: str = "location")
     def before(c: str) -> Column:
         return F.col(f"{c}_prev")
 
-    deltas = per.select(
-        "tick",
-        F.col("day"),
-        _flag(~F.col("has_prev")).alias("locations"),
-        (_flag(now("lvl") == HIGH) - _flag(before("lvl") == HIGH)).alias("high"),
-        (_flag(now("lvl") == MEDIUM) - _flag(before("lvl") == MEDIUM)).alias("medium"),
-        (_flag(now("lvl") == LOW) - _flag(before("lvl") == LOW)).alias("low"),
-        (F.coalesce(now("v"), zero) - F.coalesce(before("v"), zero)).cast(SUM_DECIMAL).alias("sum_vehicles"),
-        (F.coalesce(now("s"), zero) - F.coalesce(before("s"), zero)).cast(SUM_DECIMAL).alias("sum_speed"),
-        (_flag(now("s").isNotNull()) - _flag(before("s").isNotNull())).alias("n_speed"),
-        (_flag(now("v").isNotNull()) - _flag(before("v").isNotNull())).alias("n_vehicles"),
-    )
-    cols = ["locations", "high", "medium", "low", "sum_vehicles", "sum_speed", "n_speed", "n_vehicles"]
-    per_tick = deltas.groupBy("tick", "day").agg(*[F.sum(c).alias(c) for c in cols])
+    def exact(x: Column) -> Column:
+        return F.when(F.abs(x) < LARGE, x.try_cast(EXACT)).otherwise(0).cast(SUM_DECIMAL)
+
+    sums = {f"sum_{name}": (exact(now(c)) - exact(before(c))).cast(SUM_DECIMAL) for name, c in _SUMS.items()}
+    sums |= {f"n_{name}": _flag(now(c).isNotNull()) - _flag(before(c).isNotNull()) for name, c in _SUMS.items()}
+    sums |= {f"sum_{name}_{band}": (_part(now(c), band) - _part(before(c), band)).cast(BAND_DECIMAL) for name, c, band in bands}
+    levels = {name: _flag(now("lvl") == lvl) - _flag(before("lvl") == lvl) for name, lvl in (("high", HIGH), ("medium", MEDIUM), ("low", LOW))}
+    changes = {"locations": _flag(~F.col("has_prev"))} | levels | sums
+    deltas = per.select("tick", "day", *[c.alias(name) for name, c in changes.items()])
+    per_tick = deltas.groupBy("tick", "day").agg(*[F.sum(c).alias(c) for c in changes])
     spine = tick_spine(per_tick, tick_seconds)
     filled = spine.join(per_tick.drop("day"), "tick", "left").select(
         "tick",
         "day",
-        *[F.coalesce(F.col(c), F.lit(0).cast(per_tick.schema[c].dataType)).alias(c) for c in cols],
+        *[F.coalesce(F.col(c), F.lit(0).cast(per_tick.schema[c].dataType)).alias(c) for c in changes],
     )
-    return running_totals(filled, "tick", "day", cols)
+    totals = running_totals(filled, "tick", "day", list(changes))
+
+    def far(name: str) -> Column:
+        share = F.lit(0.0)
+        for _, _, band in (b for b in bands if b[0] == name):
+            share += F.col(f"sum_{name}_{band}").cast("double") / F.col(f"n_{name}") * 10.0 ** (band * BAND_DIGITS)
+        return F.when(F.col(f"n_{name}") > 0, share).otherwise(0.0).alias(f"far_{name}")
+
+    return totals.select("tick", "locations", "high", "medium", "low", *[f"{kind}_{name}" for name in _SUMS for kind in ("sum", "n")], *[far(name) for name in _SUMS])
 
 
 def state_series(
@@ -141,29 +172,28 @@ def state_series(
     key: str = "location",
 ) -> DataFrame:
     """State totals at every tick from the earliest to the latest reading;
-    speeds and estimates are summed as decimals so the totals are exact.
-    NaN speeds count as missing."""
+    speeds and estimates are summed as decimals so the totals are exact."""
     return series_from_ticks(reduce_to_ticks(readings, order, tick_seconds, time_col, key), tick_seconds, key)
 
 
 def trend_from_series(s: DataFrame) -> DataFrame:
     return s.select(
         F.col("tick").alias("time"),
-        exact_mean_rounded(F.col("sum_vehicles"), F.col("n_vehicles"), 1).alias("avg_vehicles"),
-        exact_mean_rounded(F.col("sum_speed"), F.col("n_speed"), 1).alias("avg_speed_kmh"),
+        state_mean("vehicles", 1).alias("avg_vehicles"),
+        state_mean("speed", 1).alias("avg_speed_kmh"),
         F.col("locations").cast("long").alias("locations"),
     )
 
 
-def exact_mean_rounded(total: Column, count: Column, digits: int) -> Column:
-    """``total / count`` computed in decimal and rounded half to even; null
-    when ``count`` is 0."""
-    q = total.cast(SUM_DECIMAL) / count.cast("decimal(20,0)")
-    return F.when(count > 0, F.bround(q, digits).cast("double"))
-
-
-def exact_mean(total: Column, count: Column) -> Column:
-    return F.when(count > 0, (total.cast(SUM_DECIMAL) / count.cast("decimal(20,0)")).cast("double"))
+def state_mean(name: str, digits: int | None = None) -> Column:
+    """The mean of a state series' ``vehicles`` or ``speed``, rounded half to
+    even if ``digits`` is given; null where no location has a value. It is
+    computed in decimals, and in doubles only where large values take part."""
+    total, count, far = F.col(f"sum_{name}"), F.col(f"n_{name}"), F.col(f"far_{name}")
+    exact = total.cast(SUM_DECIMAL) / count.cast("decimal(20,0)")
+    near = (exact if digits is None else F.bround(exact, digits)).cast("double")
+    large = far + exact.cast("double")
+    return F.when(count > 0, F.when(far == 0, near).otherwise(large if digits is None else round_half_even(large, digits)))
 
 
 def network_trend(readings: DataFrame, order: Column, tick_seconds: int = 10) -> DataFrame:

@@ -71,8 +71,8 @@ def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis_op(status_table(spark, data_dir))
 
 
-def map_markers(spark: SparkSession, data_dir: str, with_tooltip: bool = False) -> DataFrame:
-    return markers_op(status_table(spark, data_dir), read_table(spark, data_dir, "sites"), with_tooltip)
+def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markers_op(status_table(spark, data_dir), read_table(spark, data_dir, "sites"))
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,9 @@ from roadpulse.functions.timefmt import seconds_between
 from roadpulse.operators import history
 from roadpulse.operators.dedup import dedup_messages as dedup_op
 from roadpulse.operators.dedup import first_deliveries
-from roadpulse.operators.kpis import EXACT
 from roadpulse.operators.latest import latest_values
 from roadpulse.operators.ranks import nearest_rank
-from roadpulse.operators.trend import exact_mean, level_mix, network_trend, state_series
+from roadpulse.operators.trend import level_mix, network_trend, state_mean, state_series
 from roadpulse.sources.messages import (
     MESSAGE_KEY,
     classify_messages,
@@ -201,16 +200,13 @@ def hourly_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_snapshot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPIs over the state at each midnight, from the first midnight after
-    the earliest reading to the first at or after the latest."""
-    r = timed_readings(spark, data_dir)
-    s = state_series(r, topic_order_key(), 86_400)
-    earliest = r.select(F.min("event_time")).scalar()
-    return s.filter(F.col("tick") > earliest).select(
+    """KPIs over the state at each midnight, from the first midnight at or
+    after the earliest reading to the first at or after the latest."""
+    return state_series(timed_readings(spark, data_dir), topic_order_key(), 86_400).select(
         F.col("tick").alias("day_end"),
         *[F.col(c).cast("long").alias(c) for c in ("high", "medium", "low", "locations")],
-        exact_mean(F.col("sum_speed"), F.col("n_speed")).alias("avg_speed"),
-        exact_mean(F.col("sum_vehicles"), F.col("n_vehicles")).alias("avg_vehicles"),
+        state_mean("speed").alias("avg_speed"),
+        state_mean("vehicles").alias("avg_vehicles"),
     )
 
 
@@ -316,49 +312,20 @@ def level_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_anomalies(spark: SparkSession, data_dir: str, min_group: int = 30, z_limit: float = 3.0) -> DataFrame:
     """Readings more than ``z_limit`` population standard deviations from
     their location's mean at that hour of day. Every finite speed counts.
-    Groups with a speed of a million km/h or more, whose squares don't fit
-    exact decimals, get moments in doubles; these are taken around a running
-    mean, and of scaled speeds where squares don't fit doubles either."""
-    r = first_timed_readings(spark, data_dir).filter(
-        F.col("current_speed").isNotNull()
-        & ~F.isnan("current_speed")
-        & (F.abs(F.col("current_speed")) < F.lit(float("inf")))
-    )
-    r = r.withColumn("_hour", F.hour("event_time"))
-    speed = F.col("current_speed").cast("double")
-    x = F.when(F.abs(speed) < F.lit(1e6), F.col("current_speed").try_cast(EXACT))
-    scale = F.lit(2.0**-600)
+    Moments are taken around a running mean, and of scaled speeds where
+    squares don't fit doubles."""
+    speed = F.col("current_speed")
+    r = first_timed_readings(spark, data_dir).filter(F.abs(speed) < F.lit(float("inf"))).withColumn("_hour", F.hour("event_time"))
+    small = F.lit(2.0**-600)
     stats = r.groupBy("location", "_hour").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(x).alias("_s1"),
-        F.sum(x * x).alias("_s2"),
-        F.min(speed).alias("_low"),
-        F.max(speed).alias("_high"),
-        F.avg(speed).alias("_m"),
-        F.stddev_pop(speed).alias("_d"),
-        F.avg(speed * scale).alias("_scaled_m"),
-        F.stddev_pop(speed * scale).alias("_scaled_d"),
-    )
-    # Population variance from exact decimal moments: (n*s2 - s1^2) / n^2.
-    var = (F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double") / (
-        F.col("_n").cast("double") * F.col("_n").cast("double")
-    )
-    largest = F.greatest(F.abs(F.col("_low")), F.abs(F.col("_high")))
-
-    def fitting(exact, double, scaled):
-        return F.when(largest < F.lit(1e6), exact).when(largest < F.lit(1e140), double).otherwise(scaled)
-
-    stats = stats.select(
-        "location",
-        "_hour",
-        "_n",
-        (F.col("_low") < F.col("_high")).alias("_varies"),
-        fitting(F.lit(1.0), F.lit(1.0), scale).alias("_scale"),
-        fitting(F.col("_s1").cast("double") / F.col("_n"), F.col("_m"), F.col("_scaled_m")).alias("_mean"),
-        fitting(F.sqrt(F.greatest(var, F.lit(0.0))), F.col("_d"), F.col("_scaled_d")).alias("_sd"),
-    ).filter((F.col("_n") >= min_group) & F.col("_varies") & (F.col("_sd") > 0))
+        (F.min(speed) < F.max(speed)).alias("_varies"),
+        F.when(F.max(F.abs(speed)) < F.lit(1e140), F.struct(F.lit(1.0).alias("scale"), F.avg(speed).alias("mean"), F.stddev_pop(speed).alias("sd")))
+        .otherwise(F.struct(small.alias("scale"), F.avg(speed * small).alias("mean"), F.stddev_pop(speed * small).alias("sd")))
+        .alias("_m"),
+    ).filter((F.col("_n") >= min_group) & F.col("_varies") & (F.col("_m.sd") > 0))
     j = r.join(stats, ["location", "_hour"], "inner")
-    z = (F.col("current_speed") * F.col("_scale") - F.col("_mean")) / F.col("_sd")
+    z = (speed * F.col("_m.scale") - F.col("_m.mean")) / F.col("_m.sd")
     return j.select(*MESSAGE_KEY, "location", "event_time", "current_speed", z.alias("z")).filter(
         F.abs(F.col("z")) > F.lit(z_limit)
     )

@@ -1,11 +1,12 @@
 """Decoding and validating reading messages (the classifier's input side).
 
-A message value is a UTF-8 JSON object. It is decoded in one parse with a fixed
-schema, inside a wrapper object whose last field is found only if the value ends
-where its object ends. A field of another type than the schema's is null: text
-fields take JSON strings, ``vehicles`` integers (not ``140.0`` or ``"140"``), the
-others numbers or one of the strings ``NaN``, ``Infinity`` and ``-Infinity``. Only
-records that the parser flags are searched for those strings.
+A message value is a UTF-8 JSON object and nothing else. It is decoded in one parse with
+a fixed schema, as the middle one of three array elements. The outer two hold a hash of
+the value, so text that follows the object, whatever it is, can't pass for part of it:
+it would have to contain its own hash. A field of another type than the schema's is
+null: text fields take JSON strings, ``vehicles`` integers (not ``140.0`` or ``"140"``),
+the others numbers or one of the strings ``NaN``, ``Infinity`` and ``-Infinity``. Only
+values that may come from another type are looked at again.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from roadpulse.functions.materialize import with_computed_once
 from roadpulse.functions.timefmt import parse_iso_local
 from roadpulse.schemas import READING_SCHEMA
 
-_CORRUPT, _END = "_corrupt_record", "end of message"
+_CORRUPT = "_corrupt_record"
 _TEXT_FIELDS = tuple(f.name for f in READING_SCHEMA if isinstance(f.dataType, T.StringType))
+_DECODE_SCHEMA = T.StructType().add("values", T.ArrayType(READING_SCHEMA)).add(_CORRUPT, T.StringType())
 # As variants, text fields keep the type that they had in JSON.
-_FIELDS = T.StructType([T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else f.dataType) for f in READING_SCHEMA])
-_DECODE_SCHEMA = T.StructType().add("value", _FIELDS).add(_END, T.IntegerType()).add(_CORRUPT, T.StringType())
+_TYPES_SCHEMA = T.StructType([T.StructField(f, T.VariantType()) for f in _TEXT_FIELDS])
+# What a number, boolean, list or object looks like when it is read as text.
+_NOT_TEXT = r"(?s)^(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false|[\[{].*)$"
 _DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -40,19 +43,26 @@ MESSAGE_KEY = ("msg_partition", "msg_offset")
 CLASSIFIED_COLUMNS = MESSAGE_KEY + READING_FIELDS
 
 
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _parse(text: Column) -> Column:
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":1}}'))
-    return F.from_json(wrapped, _DECODE_SCHEMA, _DECODE_OPTIONS)
+    mark = F.concat(F.lit('{"timestamp":"'), _mark(text), F.lit('"}'))
+    return F.from_json(F.concat(F.lit('{"values":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}")), _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
 def _fields_from_parse(parsed: Column, text: Column) -> Column:
     """The eight reading fields plus ``is_object``; all null if the value is no JSON object."""
-    is_object = F.coalesce(F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & parsed[_END].isNotNull(), F.lit(False))
+    values = parsed["values"]
+    alone = (F.size(values) == 3) & (F.get(values, F.lit(0))["timestamp"] == _mark(text)) & (F.get(values, F.lit(2))["timestamp"] == _mark(text))
+    is_object = F.coalesce(alone & F.is_valid_utf8(text) & text.rlike(r"^\s*\{"), F.lit(False))
 
     def typed(field: T.StructField) -> Column:
-        value = parsed["value"][field.name]
+        value = F.get(values, F.lit(1))[field.name]
         if field.name in _TEXT_FIELDS:
-            return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+            kind = F.schema_of_variant(F.from_json(text, _TYPES_SCHEMA)[field.name])
+            return F.when(~value.rlike(_NOT_TEXT), value).when(kind == "STRING", value)
         if isinstance(field.dataType, T.DoubleType):
             word = F.get_json_object(text, f"$.{field.name}")
             return F.when(value.isNull() & parsed[_CORRUPT].isNotNull() & word.isin("NaN", "Infinity", "-Infinity"), word.try_cast("double")).otherwise(value)

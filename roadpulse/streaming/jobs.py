@@ -191,7 +191,7 @@ def start_live_snapshot(
         network_kpis(state).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             os.path.join(folder, "kpis", f"batch_id={batch_id}")
         )
-        write_version(map_markers(state, sites, with_tooltip=True), os.path.join(folder, "markers"), batch_id)
+        write_version(map_markers(state, sites), os.path.join(folder, "markers"), batch_id)
 
     w = readings.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
@@ -630,7 +630,7 @@ def _log_snapshot_query(
         k = network_kpis(status)
         k = k.withColumn("batch_id", F.lit(batch_id))
         k.write.mode("overwrite").parquet(os.path.join(folder, "kpis", f"batch_id={batch_id}"))
-        write_version(map_markers(status, sites, with_tooltip=True), os.path.join(folder, "markers"), batch_id)
+        write_version(map_markers(status, sites), os.path.join(folder, "markers"), batch_id)
         point = k.select(
             F.lit(batch_id).alias("batch_id"),
             F.bround(F.col("avg_vehicles"), 1).alias("avg_vehicles"),

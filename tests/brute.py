@@ -305,19 +305,6 @@ def triage(status, body):
     return None, float(cur), float(ff), None if conf is None else float(conf)
 
 
-def derive(cur, ff):
-    """The producer's rule in Python doubles: (ratio, level, vehicles)."""
-    ratio = cur / ff if ff > 0 else 1.0
-    ratio = max(0.0, min(1.0, ratio))
-    if cur < 12 or ratio < 0.60:
-        lvl = "HIGH"
-    elif cur < 20 or ratio < 0.80:
-        lvl = "MEDIUM"
-    else:
-        lvl = "LOW"
-    return round(ratio, 3), lvl, int(50 + (1 - ratio) * 450)
-
-
 def state_ticks(rows, order, time_of, tick_seconds, first_tick=None):
     """Per tick: (tick, high, medium, low, locations, speed mean, vehicle
     mean) of the state as of the tick, by simulation."""

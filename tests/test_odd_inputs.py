@@ -86,7 +86,6 @@ def test_extreme_speeds(spark, tmp_path):
     assert topic.speed_anomalies(spark, str(tmp_path)).count() == 0
     stats = {r.location: r.avg_speed for r in topic.location_daily_stats(spark, str(tmp_path)).collect()}
     assert stats == {"Even": pytest.approx(44.4444444), "Odd": 5e24}
-    assert topic.message_trend(spark, str(tmp_path)).count() > 0
     values = spark.createDataFrame([(1.0,), (float("inf"),), (float("nan"),), (None,)], "x double")
     assert values.select(exact_mean(F.col("x"))).first()[0] == float("inf")
 
@@ -111,6 +110,11 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     ('{"location": "a", "vehicles": 1, "ratio": 1} more', None, None, "not_json"),
     ('{"location": "a", "vehicles": 1, "ratio": 1}}', None, None, "not_json"),
     ('{"location": "a"}, {"location": "b"}', None, None, "not_json"),
+    ('{"location": "a", "vehicles": 1, "ratio": 1}, "x": 2', None, None, "not_json"),
+    ('{"location": "a", "vehicles": 1, "ratio": 1}, "value": {"location": "b"}', None, None, "not_json"),
+    ('{"location": "a", "vehicles": 1, "ratio": 1}], "values": [{"location": "b", "vehicles": 1, "ratio": 1}', None, None, "not_json"),
+    ('{"location": "123", "vehicles": 1, "ratio": 1}', "123", None, None),
+    ('{"location": ["a"], "vehicles": 1, "ratio": 1}', None, None, "no_location"),
     ("{}", None, None, "no_location"),
 ])
 def test_strict_decoding(spark, body, location, speed, reason):
@@ -148,3 +152,30 @@ def test_speeds_of_faulty_sensors_are_anomalies(spark, tmp_path):
     found = topic.speed_anomalies(spark, str(tmp_path)).collect()
     # One far value among n lies sqrt(n - 1) deviations off.
     assert {r.location: (r.current_speed, r.z) for r in found} == {site: (v, pytest.approx(math.copysign(39**0.5, v), rel=1e-4)) for site, v in faults.items()}
+
+
+def test_trend_counts_speeds_of_any_size(spark, tmp_path):
+    # Made-up speeds; the last reading of each site stands at its tick.
+    at = lambda seconds: DAY + dt.timedelta(seconds=seconds)
+    rows = [message(1, "A", at(0), 2e18), message(2, "B", at(0), 30.2), message(3, "A", at(10), 1e25), message(4, "C", at(20), -3e300), message(5, "A", at(30), 10.0), message(6, "C", at(30), 20.0)]
+    table(spark, rows).write.parquet(f"{tmp_path}/traffic_messages.parquet")
+    found = [r.avg_speed_kmh for r in topic.message_trend(spark, str(tmp_path)).orderBy("time").collect()]
+    assert found == [pytest.approx(1e18), pytest.approx(5e24), pytest.approx(-1e300), 20.1]
+    midnight = topic.daily_snapshot_kpis(spark, str(tmp_path)).orderBy("day_end").collect()
+    assert [(r.day_end, r.locations) for r in midnight] == [(DAY, 2), (DAY + dt.timedelta(days=1), 3)]
+    assert midnight[1].avg_speed == pytest.approx(60.2 / 3)
+
+
+def test_small_deviations_are_anomalies(spark, tmp_path):
+    rows = [message(i, "A", DAY + dt.timedelta(seconds=i), 30.0006 if i == 7 else 30.0001) for i in range(40)]
+    table(spark, rows).write.parquet(f"{tmp_path}/traffic_messages.parquet")
+    assert [(r.msg_offset, r.z) for r in topic.speed_anomalies(spark, str(tmp_path)).collect()] == [(7, pytest.approx(39**0.5, rel=1e-6))]
+
+
+def test_derived_values_that_do_not_follow_from_speeds(spark, tmp_path):
+    # 30 of 50 km/h: a ratio of 0.6, an estimate of 230 and MEDIUM.
+    sent = {0: (0.6, 230, "MEDIUM"), 1: (0.61, 230, "MEDIUM"), 2: (0.6, 229, "MEDIUM"), 3: (0.6, 230, "HIGH"), 4: ("NaN", 230, None)}
+    body = lambda ratio, vehicles, level: json.dumps({"location": "A", "vehicles": vehicles, "ratio": ratio, "congestion_level": level, "current_speed": 30, "freeflow_speed": 50})
+    table(spark, [(0, i, DAY, "traffic", None, bytearray(body(*v).encode())) for i, v in sent.items()]).write.parquet(f"{tmp_path}/traffic_messages.parquet")
+    found = {r.msg_offset: (r.ratio_ok, r.vehicles_ok, r.level_ok) for r in topic.derived_consistency(spark, str(tmp_path)).collect()}
+    assert found == {1: (False, True, True), 2: (True, False, True), 3: (True, True, False), 4: (False, True, False)}

@@ -53,9 +53,9 @@ def test_snapshot_kpis_markers_and_trend(spark):
          ("Uppal", "17.4050,78.5591", 17.4050, 78.5591)],
         "location string, point string, lat double, lon double",
     )
-    m = {r["location"]: r for r in map_markers(status_of(readings), sites, with_tooltip=True).collect()}
+    m = {r["location"]: r for r in map_markers(status_of(readings), sites).collect()}
     assert {x: m[x]["radius"] for x in m} == {"Ameerpet": 550, "Charminar": 400, "Uppal": 280}
-    assert m["Ameerpet"]["tooltip"] == "HIGH\nVehicles: 239\nSpeed: 29.0 km/h"
+    assert m["Ameerpet"]["tooltip"] == "HIGH\nVehicles: 239\nSpeed: 29 km/h"
     assert list(m["Uppal"]["position"]) == [78.5591, 17.4050]
 
     t = [tuple(r) for r in network_trend(readings, log_order_key(), 10).orderBy("time").collect()]

@@ -91,14 +91,18 @@ def test_hourly_level_mix(spark, sf001, readings):
 
 
 def test_daily_snapshot_kpis(spark, sf001, readings):
-    def after_midnight(t):
-        d = dt.datetime(t.year, t.month, t.day) + dt.timedelta(days=1)
-        return d
-
-    want = brute.state_ticks(readings, brute.topic_order, lambda r: brute.parse_time(r["timestamp"]), 86400,
-                             first_tick=after_midnight)
+    want = brute.state_ticks(readings, brute.topic_order, lambda r: brute.parse_time(r["timestamp"]), 86400)
     got = topic.daily_snapshot_kpis(spark, sf001).orderBy("day_end").collect()
     assert [r["day_end"] for r in got] == [w[0] for w in want]
     for r, w in zip(got, want):
         assert (r["high"], r["medium"], r["low"], r["locations"]) == w[1:5]
         assert _close(r["avg_speed"], w[5]) and _close(r["avg_vehicles"], w[6])
+
+
+def test_numbers_in_plain_digits(spark):
+    from pyspark.sql import functions as F
+    from roadpulse.operators.markers import plain_number
+
+    texts = {40.0: "40", 27.5: "27.5", 0.0: "0", 100.0: "100", -3.25: "-3.25", 12345678.25: "12345678.25", 1e9: "1000000000", 0.0001: "0.0001", None: None}
+    rows = spark.createDataFrame([(x,) for x in texts], "x double")
+    assert [r[0] for r in rows.select(plain_number(F.col("x"))).collect()] == list(texts.values())
