@@ -17,6 +17,7 @@ from roadpulse.config import HIGH, READING_FIELDS, TICK_SECONDS
 from roadpulse.functions.congestion import congestion_level, derive_reading
 from roadpulse.functions.timefmt import seconds_between
 from roadpulse.operators import history
+from roadpulse.operators.areas import areas
 from roadpulse.operators.dedup import dedup_messages as dedup_op
 from roadpulse.operators.dedup import first_deliveries
 from roadpulse.operators.latest import latest_values
@@ -188,6 +189,17 @@ def stale_locations(spark: SparkSession, data_dir: str, max_age_seconds: int = 3
     ).filter(age_us > F.lit(max_age_seconds * 1_000_000))
 
 
+def congestion_areas(spark: SparkSession, data_dir: str, reach_km: float = 3.0) -> DataFrame:
+    """Heavily congested locations, grouped where they lie close together:
+    one large jam is one area. ``area`` is its smallest location name."""
+    congested = latest_snapshot(spark, data_dir).filter(F.col("congestion_level") == HIGH).select("location")
+    known = (F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf"))
+    sites = read_table(spark, data_dir, "sites").filter(known).select("location", "lat", "lon")
+    found = reuse(areas(congested.join(sites, "location"), reach_km))
+    sizes = found.groupBy("area").agg(F.count(F.lit(1)).alias("area_size"))
+    return found.join(sizes, "area").select("location", "area", "area_size", "lat", "lon")
+
+
 # -- trends over time -------------------------------------------------------
 
 
