@@ -18,13 +18,14 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from roadpulse.llm.tables import read_corpus
@@ -79,7 +80,9 @@ class Chunks(dict):
         vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in (vocab | special).items()}
-        self.special = {t: i.to_bytes(4, "little") for t, i in special.items()}
+        # A chunk holds no blank, so one before a special token's string tells it from the same letters in a text.
+        self.special = {f" {t}": i.to_bytes(4, "little") for t, i in special.items()}
+        self.marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.inside = np.array([vocab[c] for c in byte_symbols()], np.int64)
         self.last = np.array([vocab[c + end] for c in byte_symbols()], np.int64)
 
@@ -136,13 +139,13 @@ class Chunks(dict):
         return tokens
 
     def split(self, text: str | None) -> list[str]:
-        """Chunks of the normalized text; strings of special tokens stay as they are."""
+        """Chunks of the normalized text; strings of special tokens stay as they are, after a blank."""
         if not text:
             return []
-        if not any(s in text for s in self.special):
+        if not self.marks or not self.marks.search(text):
             return plain_chunks(text)
-        parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text)
-        return [chunk for p in parts for chunk in ([p] if p in self.special else plain_chunks(p))]
+        parts = self.marks.split(text)  # every other one is a mark
+        return [chunk for i, p in enumerate(parts) for chunk in ([f" {p}"] if i % 2 else plain_chunks(p))]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [self.split(t) for t in texts]
@@ -184,17 +187,23 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     """Add the column `ids` (array of int), the encoded column `text`.
 
     tokenizer is the tokenizer file's text. A column already called `ids` is replaced.
+    Documents are passed on a few hundred at a time, which bounds memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    plain = docs.withColumn("_text", F.col(text).cast("string")).select(*[F.col(f"`{c}`") for c in docs.columns if c != ids], "_text")
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _chunks(shared.value)
-        parts = [p for i in range(0, len(texts), TEXTS_AT_ONCE) for p in chunks.encode(texts[i : i + TEXTS_AT_ONCE].to_pylist())]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                found = chunks.encode(part.column(part.num_columns - 1).to_pylist())
+                offsets = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.record_batch([*part.columns[:-1], lists], [*part.schema.names[:-1], ids])
 
-    return docs.withColumn(ids, encoded(F.col(text).cast("string")))
+    schema = StructType([*plain.schema.fields[:-1], StructField(ids, ArrayType(IntegerType()))])
+    return plain.mapInArrow(encoded, schema)
 
 
 def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -207,20 +216,28 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str =
     @F.arrow_udf(StringType())
     def joined(lists: pa.Array) -> pa.Array:
         chunks = _chunks(shared.value)
-        return pa.array([chunks.decode(x or []) for x in lists.to_pylist()], pa.string())
+        parts = (lists[i : i + TEXTS_AT_ONCE].to_pylist() for i in range(0, len(lists), TEXTS_AT_ONCE))
+        return pa.array([chunks.decode(x or []) for part in parts for x in part], pa.string())
 
     return docs.withColumn(decoded, joined(ids))
 
 
-@F.arrow_udf(StringType())
-def ids_sha256(lists: pa.Array) -> pa.Array:
-    """Lowercase hex digest of each list as little-endian unsigned 32-bit integers."""
-    values, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:], strict=False)], pa.string())
-
-
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: number of tokens, digest of its ids and of the text decoded from them."""
-    tokenizer = tokenizer_text()
-    docs = encode_texts(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    return decode_ids(docs, tokenizer).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Per document: number of tokens, digest of its ids (little-endian 32-bit) and of the text decoded from them."""
+    shared = spark.sparkContext.broadcast(tokenizer_text())
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = _chunks(shared.value)
+        for batch in batches:
+            rows = []
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                for ids in chunks.encode(batch.column(1)[i : i + TEXTS_AT_ONCE].to_pylist()):
+                    decoded = chunks.decode(np.frombuffer(ids, "<i4").tolist())
+                    rows.append((len(ids) // 4, digest(ids), digest(decoded.encode())))
+            columns = zip(*rows, strict=True) if rows else ([], [], [])
+            kinds = (pa.int64(), pa.string(), pa.string())
+            yield pa.record_batch([batch.column(0), *map(pa.array, columns, kinds)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = read_corpus(spark, data_dir, "documents").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.mapInArrow(digested, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
