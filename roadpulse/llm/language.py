@@ -54,13 +54,14 @@ def subwords(part: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     blank = np.cumsum(edge[:-1], dtype=np.int8) == 0
     raw[blank] = 32
     code, inner = np.zeros(len(raw), np.uint32), np.ones(len(raw), bool)
+    text = np.repeat(np.arange(len(part.texts) - 1), np.diff(part.texts))
     for size in SIZES:
         n = max(len(raw) - size + 1, 0)
         code = (code[:n] * np.uint32(257) + raw[size - 1 :]) * spread
         # A blank may open or close a subword but not stand inside it.
         if size > 2:
             inner = inner[:n] & ~blank[size - 2 : size - 2 + n]
-        at = np.flatnonzero(inner[:n] & ~(blank[:n] & blank[size - 1 :]))
+        at = np.flatnonzero(inner[:n] & ~(blank[:n] & blank[size - 1 :]) & (text[:n] == text[size - 1 :]))
         found = code[at]
         yield ((found ^ (found >> np.uint32(15))) % np.uint32(BUCKETS)).astype(np.int32), np.searchsorted(at, part.texts)
 
@@ -78,7 +79,7 @@ def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def train(samples: list[tuple[np.ndarray, np.ndarray, str]], width: int = 16, rounds: int = 8, rate: float = 3.0, most_errors: float = 0.01) -> LanguageModel:
     """Fit on (buckets, shares, language) triples; every fifth one only calibrates."""
     if not samples:
-        raise ValueError("there is no labelled text with a letter to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0)
     random = np.random.default_rng(5)
     languages = sorted({s[2] for s in samples})
     known = {x: i for i, x in enumerate(languages)}
@@ -133,7 +134,8 @@ def fit(docs: DataFrame, key: Column, text: str = "text", lang: str = "lang", te
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, `score` and `accepted` to every row, from the whole text alone.
 
-    A null text or one without a letter is `und` with score 0 and not accepted.
+    A null text or one without a letter is `und` with score 0 and not accepted. So is
+    every text if there was none to learn from.
     Columns already so called are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -152,7 +154,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
         p = model.probabilities(np.concatenate(means)) if means else np.zeros((0, 1))
         return pa.StructArray.from_arrays([pa.array(np.array(model.languages, object)[p.argmax(1)], pa.string()), pa.array(p.max(1))], ["lang", "score"])
 
-    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) if model.languages else F.lit(False)
     out = docs.withColumn("_best", best(text))
     return out.withColumns({"lang_pred": F.when(letters, F.col("_best.lang")).otherwise("und"), "score": F.when(letters, F.col("_best.score")).otherwise(0.0), "accepted": letters & (F.col("_best.score") >= model.reject_below)}).drop("_best")
 

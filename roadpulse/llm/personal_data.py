@@ -69,7 +69,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not _EVIDENCE.search(text):
         return []
     found = list(emails(text))
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 16 <= len(digits) <= 19 and luhn(digits):

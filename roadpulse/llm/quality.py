@@ -124,11 +124,13 @@ def regression(x: np.ndarray, good: np.ndarray) -> np.ndarray:
 def co_train(text: list[np.ndarray], page: list[np.ndarray], good: np.ndarray, rounds: int = 3, sure: float = 0.98) -> QualityModel:
     """Fit both views; good is 1, 0 or NaN for documents without a label.
 
-    Every fourth labelled document only calibrates.
+    Every fourth labelled document only calibrates. Without any, every document gets a
+    probability of a half.
     """
     labelled = np.flatnonzero(~np.isnan(good))
     if not len(labelled):
-        raise ValueError("there is no labelled document to learn quality from")
+        unknown = View(np.zeros(BUCKETS), 0.0)
+        return QualityModel(unknown, unknown, np.zeros(3))
     held = labelled[::4]
     learn = np.setdiff1d(labelled, held) if len(labelled) > 1 else labelled
     told = {name: {int(i): good[i] for i in learn} for name in ("text", "page")}

@@ -2,7 +2,7 @@
 
 import random
 
-import pytest
+import pyarrow as pa
 
 from roadpulse.llm import language, personal_data, quality
 
@@ -22,8 +22,27 @@ def test_languages_of_texts_never_seen(spark):
     assert sum(r.lang == r.lang_pred for r in found) >= 0.98 * len(found)
     odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
     assert {(r.lang_pred, r.score, r.accepted) for r in language.predict(odd, model).collect()} == {("und", 0.0, False)}
-    with pytest.raises(ValueError):
-        language.fit(docs.limit(0), docs["doc_id"])
+    untaught = language.fit(docs.limit(0), docs["doc_id"])
+    assert {(r.lang_pred, r.score, r.accepted) for r in language.predict(docs, untaught).collect()} == {("und", 0.0, False)}
+
+
+def test_a_language_does_not_depend_on_the_next_text():
+    texts = ["schein", "eau", "katomi"]
+    features = lambda some: [(found.tolist(), shares.tolist()) for found, shares in language.text_features(pa.array(some))]
+    assert features(texts) == [features([t])[0] for t in texts]
+
+
+def test_without_labels_all_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", "s"), (2, None, None)], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality.good_documents(docs, labels).count() == 2
+    assert quality.good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_numbers_of_thousands_of_digits():
+    # Made-up addresses: parts may have any number of leading zeros.
+    spans = personal_data.pattern_spans(f"{'0' * 5000}1.2.3.4 and {'9' * 5000}.2.3.4")
+    assert spans == [("ip", 0, 5007)]
 
 
 def test_bad_documents_go_and_good_ones_stay(spark):
