@@ -12,7 +12,7 @@ with locations times ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.config import HIGH, LOW, MEDIUM, TREND_POINTS
@@ -87,20 +87,23 @@ def reduce_to_ticks(
     tick_seconds: int,
     time_col: str = "event_time",
     key: str = "location",
+    nameless: bool = False,
 ) -> DataFrame:
     """One row per location and tick: the last vehicles, level and speed
     in ``order`` among the location's readings of that tick, each with the
     order key it came from (``<c>_ord``). A reading at time ``e`` belongs to
     the first tick at or after ``e``. NaN and infinite values count as
-    missing. A partial aggregation, so hot locations are reduced before the
-    shuffle."""
-    r = readings.filter(F.col(time_col).isNotNull() & F.col(key).isNotNull()).select(
+    missing. ``nameless``: ticks at which only rows without a location came
+    get a row without values. A partial aggregation, so hot locations are
+    reduced before the shuffle."""
+    named = F.col(key).isNotNull()
+    r = readings.filter(F.col(time_col).isNotNull() & (named | F.lit(nameless))).select(
         key,
         ceil_to_seconds(F.col(time_col), tick_seconds).alias("tick"),
         order.alias("_ord"),
-        _finite("vehicles").alias("v"),
-        F.col("congestion_level").alias("lvl"),
-        _finite("current_speed").alias("s"),
+        F.when(named, _finite("vehicles")).alias("v"),
+        F.when(named, F.col("congestion_level")).alias("lvl"),
+        F.when(named, _finite("current_speed")).alias("s"),
     )
     aggs = []
     for c in _TICK_VALUES:
@@ -120,6 +123,17 @@ def merge_ticks(stored: DataFrame, batch: DataFrame, key: str = "location") -> D
     return both.groupBy(key, "tick").agg(*aggs)
 
 
+def best_so_far(per: DataFrame, key: str = "location") -> DataFrame:
+    """Replace the values of each tick by the greatest in order up to it.
+
+    Where ticks follow the arrival of readings and their order the time in them, a
+    late reading must not replace a newer one. There is one row per location and tick,
+    so the window grows with the time span and not with the readings."""
+    so_far = Window.partitionBy(key).orderBy("tick")
+    best = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}_ord").alias("o"), F.col(c).alias("value")))).over(so_far)
+    return per.select(key, "tick", *[best(c)["value"].alias(c) for c in _TICK_VALUES])
+
+
 def series_from_ticks(per: DataFrame, tick_seconds: int, key: str = "location") -> DataFrame:
     """Per tick (``tick``): ``locations``, ``high``, ``medium``, ``low``,
     and what :func:`state_mean` needs: for vehicles and speed the sum, the
@@ -144,7 +158,7 @@ def series_from_ticks(per: DataFrame, tick_seconds: int, key: str = "location")
     sums |= {f"n_{name}": _flag(now(c).isNotNull()) - _flag(before(c).isNotNull()) for name, c in _SUMS.items()}
     sums |= {f"sum_{name}_{band}": (_part(now(c), band) - _part(before(c), band)).cast(BAND_DECIMAL) for name, c, band in bands}
     levels = {name: _flag(now("lvl") == lvl) - _flag(before("lvl") == lvl) for name, lvl in (("high", HIGH), ("medium", MEDIUM), ("low", LOW))}
-    changes = {"locations": _flag(~F.col("has_prev"))} | levels | sums
+    changes = {"locations": _flag(~F.col("has_prev") & F.col(key).isNotNull())} | levels | sums
     deltas = per.select("tick", "day", *[c.alias(name) for name, c in changes.items()])
     per_tick = deltas.groupBy("tick", "day").agg(*[F.sum(c).alias(c) for c in changes])
     spine = tick_spine(per_tick, tick_seconds)

@@ -9,6 +9,7 @@ repeat when a batch is retried.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,8 +23,9 @@ from roadpulse.operators.history import level_alerts
 from roadpulse.operators.kpis import network_kpis
 from roadpulse.operators.latest import merge_latest, snapshot_with_order
 from roadpulse.operators.markers import map_markers
-from roadpulse.functions.timefmt import floor_to_seconds
-from roadpulse.operators.trend import DAY_SECONDS, merge_ticks, reduce_to_ticks, series_from_ticks, trend_from_series
+from roadpulse.functions.timefmt import ceil_to_seconds, floor_to_seconds
+from roadpulse.operators.trend import DAY_SECONDS, best_so_far, merge_ticks, reduce_to_ticks, series_from_ticks, trend_from_series
+from roadpulse.schemas import READING_SCHEMA
 from roadpulse.session import reuse
 from roadpulse.sources import logs
 from roadpulse.sources.messages import (
@@ -34,7 +36,7 @@ from roadpulse.sources.messages import (
     with_event_time,
 )
 from roadpulse.sources.responses import reading_messages, readings_from_triaged, triage
-from roadpulse.streaming.sinks import CSV_LOG_OPTIONS, kafka_sink_options
+from roadpulse.streaming.sinks import CSV_LOG_OPTIONS, committed_files, kafka_sink_options
 
 SNAPSHOT_COLUMNS = tuple(f for f in READING_FIELDS if f != "location")
 LOG_KEY_COLUMNS = MESSAGE_KEY
@@ -69,25 +71,24 @@ def start_classifier(
     return _trigger(w, trigger).start()
 
 
+def load_reading_log(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The readings of a log folder as the dashboard takes them: vehicles is a
+    double, NaN and an empty time are null. Only files in the sink's commit log count,
+    each once; a missing or empty folder has no readings."""
+    files = committed_files(spark, log_folder).limit(1).count()
+    rows = read_reading_log(spark, log_folder) if files else spark.createDataFrame([], LOG_SCHEMA).select(*MESSAGE_KEY, *READING_FIELDS)
+    number = lambda c: F.when(~F.isnan(c), F.col(c).cast("double")).alias(c)
+    return rows.select(*[number(f) if f in logs.NUMERIC_FIELDS else F.nullif(F.col(f), F.lit("")).alias(f) if f == "timestamp" else F.col(f) for f in rows.columns])
+
+
+LOG_SCHEMA = T.StructType([*READING_SCHEMA.fields, T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())])
+
+
 def read_reading_log(spark: SparkSession, log_folder: str) -> DataFrame:
     """The classifier's CSV output read back through its commit log. A line
     break inside a quoted cell is part of it, so a file is read by one task."""
-    schema = T.StructType(
-        [
-            T.StructField("location", T.StringType()),
-            T.StructField("vehicles", T.IntegerType()),
-            T.StructField("congestion_level", T.StringType()),
-            T.StructField("current_speed", T.DoubleType()),
-            T.StructField("freeflow_speed", T.DoubleType()),
-            T.StructField("ratio", T.DoubleType()),
-            T.StructField("confidence", T.DoubleType()),
-            T.StructField("timestamp", T.StringType()),
-            T.StructField("msg_partition", T.IntegerType()),
-            T.StructField("msg_offset", T.LongType()),
-        ]
-    )
     opts = {**CSV_LOG_OPTIONS, "emptyValue": "", "multiLine": "true"}
-    df = spark.read.schema(schema).options(**opts).csv(log_folder)
+    df = spark.read.schema(LOG_SCHEMA).options(**opts).csv(log_folder)
     return df.select(*MESSAGE_KEY, *READING_FIELDS)
 
 
@@ -246,7 +247,36 @@ def start_live_trend(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Maintain the network trend table, keyed by tick, from the reading
-    stream.
+    stream. A late reading revises the ticks from its own time onward."""
+    readings = classify_messages(messages, keep=("msg_ts",))
+    reduced = lambda batch: reduce_to_ticks(with_event_time(batch), topic_order_key(), tick_seconds)
+    return _trend_query(readings, reduced, lambda per: per, folder, checkpoint, tick_seconds, trigger)
+
+
+def start_log_trend(
+    files: DataFrame,
+    lines: DataFrame,
+    folder: str,
+    checkpoint: str,
+    tick_seconds: int = TICK_SECONDS,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """The trend chart of the live view over the reading log: at every
+    refresh, the means over the status table of the files present by then.
+
+    ``lines`` is a stream of log lines and ``files`` the file list. A file counts
+    from its modification time on, so a late file changes only later points, while
+    the time in a reading decides which one is its location's latest."""
+
+    def reduced(batch: DataFrame) -> DataFrame:
+        return reduce_to_ticks(_timed_log(files, batch), logs.log_order_key(), tick_seconds, "modified_ts", nameless=True)
+
+    return _trend_query(lines, reduced, best_so_far, folder, checkpoint, tick_seconds, trigger)
+
+
+def _trend_query(stream: DataFrame, reduced, settled, folder: str, checkpoint: str, tick_seconds: int, trigger: dict | None) -> StreamingQuery:
+    """Maintain a trend table from micro-batches that ``reduced`` turns into one row per
+    location and tick; ``settled`` is applied to all ticks that are summed up.
 
     Three day-partitioned tables are kept: the per-location, per-tick
     reduction (``ticks``), each location's last values per day
@@ -260,60 +290,60 @@ def start_live_trend(
     4. recomputes the trend for days D onward from that base state and the
        tick rows of those days, replacing those trend partitions.
 
-    The work per batch grows with the days since its earliest reading (late
-    readings reach back at most the stream's lateness), not with history.
-    Merges are idempotent, so a retried batch leaves the tables unchanged.
+    It begins earlier if the trend ends or has a gap before D: ticks since then are due
+    as well, and a batch that was stopped half-way may have left them out. The work per
+    batch grows with the days since its earliest reading, not with history. Merges
+    are idempotent, so a retried batch leaves the tables unchanged.
     """
-    spark = messages.sparkSession
-    readings = classify_messages(messages, keep=("msg_ts",))
-    ticks_dir = os.path.join(folder, "ticks")
-    last_dir = os.path.join(folder, "day_last")
-    trend_dir = os.path.join(folder, "trend")
+    spark = stream.sparkSession
+    ticks_dir, last_dir, trend_dir = (os.path.join(folder, name) for name in ("ticks", "day_last", "trend"))
     day = floor_to_seconds(F.col("tick"), DAY_SECONDS)
-    probe = reduce_to_ticks(with_event_time(readings).limit(0), topic_order_key(), tick_seconds).withColumn("day", day)
-    tick_schema = probe.schema
     values = ("v", "lvl", "s")
-    last_schema = _day_last(probe).schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = reduce_to_ticks(with_event_time(batch), topic_order_key(), tick_seconds).withColumn("day", day)
-        b = reuse(b)
+        b = reuse(reduced(batch).withColumn("day", day))
         days = [r[0] for r in b.select("day").distinct().collect()]
         if not days:
             return
-        # Ticks between the last stored reading and this batch are due as well.
-        newest = _read_days(spark, last_dir, last_schema, F.col("day") < F.lit(min(days))).agg(F.max("day")).first()[0]
-        ahead = not _read_days(spark, last_dir, last_schema, F.col("day") >= F.lit(min(days))).limit(1).count()
-        first_day = newest if newest and ahead else min(days)
         touched = F.col("day").isin(days)
-        old = _read_days(spark, ticks_dir, tick_schema, touched)
-        merged = reuse(merge_ticks(old.drop("day"), b.drop("day")).withColumn("day", day))
+        merged = reuse(merge_ticks(_read_days(spark, ticks_dir, b.schema, touched).drop("day"), b.drop("day")).withColumn("day", day))
         _overwrite_days(merged, ticks_dir)
         _overwrite_days(_day_last(merged), last_dir)
 
-        earlier = _read_days(spark, last_dir, last_schema, F.col("day") < F.lit(first_day))
-        base_tick = F.timestamp_add("SECOND", F.lit(-tick_seconds), F.lit(first_day).cast("timestamp_ntz"))
-        base = earlier.groupBy("location").agg(
-            *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(f"{c}_tick"))).alias(c) for c in values]
-        ).select("location", base_tick.alias("tick"), *values)
-        recent = _read_days(spark, ticks_dir, tick_schema, F.col("day") >= F.lit(first_day)).select(
-            "location", "tick", *values
-        )
-        series = series_from_ticks(recent.unionByName(base), tick_seconds)
-        trend = trend_from_series(series.filter(F.col("tick") >= F.lit(first_day).cast("timestamp_ntz")))
+        first_day = min(*days, _trend_end(spark, trend_dir) or _read_days(spark, ticks_dir, b.schema, F.lit(True)).agg(F.min("day")).first()[0])
+        since = F.lit(first_day).cast("timestamp_ntz")
+        earlier = _read_days(spark, last_dir, _day_last(b).schema, F.col("day") < F.lit(first_day))
+        base = earlier.groupBy("location").agg(*_greatest(values)).withColumn("tick", F.timestamp_add("SECOND", F.lit(-tick_seconds), since))
+        recent = _read_days(spark, ticks_dir, b.schema, F.col("day") >= F.lit(first_day)).drop("day")
+        series = series_from_ticks(settled(recent.unionByName(base)), tick_seconds)
+        trend = trend_from_series(series.filter((F.col("tick") >= since) & (F.col("locations") > 0)))
         _overwrite_days(trend.withColumn("day", floor_to_seconds(F.col("time"), DAY_SECONDS)), trend_dir)
 
-    w = readings.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
 
-def _day_last(ticks: DataFrame) -> DataFrame:
-    """Each location's last non-null values per day, with their ticks."""
+def _trend_end(spark: SparkSession, trend_dir: str):
+    """The last day of the trend before its first missing day; None without a trend."""
+    days = [r[0] for r in _read_days(spark, trend_dir, "day timestamp_ntz", F.lit(True)).distinct().orderBy("day").collect()]
+    for at, following in zip(days, days[1:]):
+        if following - at > dt.timedelta(days=1):
+            return at
+    return days[-1] if days else None
+
+
+def _greatest(values: tuple[str, ...]) -> list:
+    """The non-null value with the greatest order key, and that key, for each column."""
     aggs = []
-    for c in ("v", "lvl", "s"):
-        o = F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}_ord"), F.col("tick")))
-        aggs += [F.max_by(c, o).alias(c), F.max(o)["tick"].alias(f"{c}_tick")]
-    return ticks.groupBy("location", "day").agg(*aggs)
+    for c in values:
+        o = F.when(F.col(c).isNotNull(), F.col(f"{c}_ord"))
+        aggs += [F.max_by(c, o).alias(c), F.max(o).alias(f"{c}_ord")]
+    return aggs
+
+
+def _day_last(ticks: DataFrame) -> DataFrame:
+    """Each location's last non-null values per day, with their order keys."""
+    return ticks.groupBy("location", "day").agg(*_greatest(("v", "lvl", "s")))
 
 
 def read_live_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,37 +504,41 @@ def start_stream_dedup(
     """Drop messages that repeat an earlier one's bytes within an hour of
     arrival time. Read the result with :func:`read_deduplicated`.
 
-    Messages are remembered until every topic partition has got an hour past
-    them. If a partition lags, its messages are still compared with all that
-    they could repeat or precede; a message that was kept and turns out to
-    repeat one that came in later is withdrawn."""
+    Every message leaves a digest in ``seen``, by hour of arrival. A batch is compared
+    with the digests from an hour before its first message to an hour after its last,
+    so a topic partition may lag or show up late. A message that was kept and turns
+    out to repeat one that came in later is withdrawn."""
     spark = messages.sparkSession
-    columns = ["msg_partition", "msg_offset", "msg_ts", "msg_value"]
-    memory, arrived = os.path.join(folder, "memory"), os.path.join(folder, "arrived")
-    schema = "msg_partition int, msg_offset long, msg_ts timestamp_ntz, msg_value binary, kept boolean"
     hour = F.expr("INTERVAL 1 HOUR")
+    columns = ["msg_partition", "msg_offset", "msg_ts", "digest", "kept", "hour"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        known = read_versioned(spark, memory, schema, before=batch_id).withColumn("new", F.lit(False))
-        every = known.unionByName(batch.select(*columns, F.lit(True).alias("kept"), F.lit(True).alias("new")))
-        earlier = F.lag("msg_ts").over(Window.partitionBy("msg_value").orderBy("msg_ts", "msg_partition", "msg_offset"))
+        new = reuse(batch.select("msg_partition", "msg_offset", "msg_ts", "msg_value", F.sha2("msg_value", 256).alias("digest"), floor_to_seconds(F.col("msg_ts"), 3600).alias("hour")))
+        first, last = new.agg(F.min("hour"), F.max("hour")).first()
+        if first is None:
+            return
+        an_hour = dt.timedelta(hours=1)
+        near = F.col("hour").between(F.lit(first - an_hour), F.lit(last + an_hour)) & (F.col("batch_id") < batch_id)
+        known = _read_days(spark, os.path.join(folder, "seen"), SEEN_SCHEMA, near)
+        every = known.select(*columns, F.lit(False).alias("new")).unionByName(new.select(*columns[:4], F.lit(True).alias("kept"), "hour", F.lit(True).alias("new")))
+        earlier = F.lag("msg_ts").over(Window.partitionBy("digest").orderBy("msg_ts", "msg_partition", "msg_offset"))
         judged = reuse(every.withColumn("repeats", F.coalesce(F.col("msg_ts") <= earlier + hour, F.lit(False))))
 
-        before = read_versioned(spark, arrived, "msg_partition int, msg_ts timestamp_ntz", before=batch_id)
-        newest = reuse(before.unionByName(judged.select("msg_partition", "msg_ts")).groupBy("msg_partition").agg(F.max("msg_ts").alias("msg_ts")))
-        slowest = newest.agg(F.min("msg_ts")).first()[0]
+        def write(rows: DataFrame, name: str, *by: str) -> None:
+            rows.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(folder, name, f"batch_id={batch_id}"))
 
-        of_batch = lambda name: os.path.join(folder, name, f"batch_id={batch_id}")
-        judged.filter("new and not repeats").select(*columns).write.mode("overwrite").parquet(of_batch("kept"))
-        judged.filter("not new and kept and repeats").select("msg_partition", "msg_offset").write.mode("overwrite").parquet(of_batch("withdrawn"))
-        remembered = judged.filter(F.col("msg_ts") + hour >= F.lit(slowest)).withColumn("kept", F.col("kept") & ~F.col("repeats"))
-        write_version(newest, arrived, batch_id)
-        write_version(remembered.drop("new", "repeats"), memory, batch_id)
+        kept = judged.filter("new and not repeats").select("msg_partition", "msg_offset")
+        write(new.join(kept, ["msg_partition", "msg_offset"], "left_semi").select("msg_partition", "msg_offset", "msg_ts", "msg_value"), "kept")
+        write(judged.filter("not new and kept and repeats").select("msg_partition", "msg_offset"), "withdrawn")
+        write(judged.filter("new").withColumn("kept", ~F.col("repeats")).select(*columns), "seen", "hour")
 
     w = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
 
+SEEN_SCHEMA = "msg_partition int, msg_offset long, msg_ts timestamp_ntz, digest string, kept boolean, batch_id long, hour timestamp_ntz"
+
+
 def read_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that :func:`start_stream_dedup` kept and didn't withdraw."""
     key = "msg_partition int, msg_offset long"
@@ -613,10 +647,8 @@ def _log_snapshot_query(
     schema = probe.schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        flist = file_list(batch)
-        b = snapshot_with_order(
-            _timed_log(flist, batch.select("file_path", "line_no", "line")), "location", logs.log_order_key(), cols
-        )
+        rows = reuse(_timed_log(file_list(batch), batch.select("file_path", "line_no", "line")))
+        b = snapshot_with_order(rows, "location", logs.log_order_key(), cols)
         merged = merge_latest(read_versioned(spark, state_dir, schema, before=batch_id), b, "location", cols)
         write_version(merged, state_dir, batch_id)
         state = read_versioned(spark, state_dir, schema)
@@ -631,8 +663,11 @@ def _log_snapshot_query(
         k = k.withColumn("batch_id", F.lit(batch_id))
         k.write.mode("overwrite").parquet(os.path.join(folder, "kpis", f"batch_id={batch_id}"))
         write_version(map_markers(status, sites), os.path.join(folder, "markers"), batch_id)
+        newest = rows.agg(F.max("modified_ts")).first()[0]
+        if newest is None:
+            return
         point = k.select(
-            F.lit(batch_id).alias("batch_id"),
+            ceil_to_seconds(F.lit(newest), TICK_SECONDS).alias("time"),
             F.bround(F.col("avg_vehicles"), 1).alias("avg_vehicles"),
             F.bround(F.col("avg_speed"), 1).alias("avg_speed_kmh"),
             F.col("locations"),
@@ -700,6 +735,8 @@ __all__ = [
     "start_day_archive",
     "start_live_snapshot",
     "start_live_trend",
+    "start_log_trend",
+    "load_reading_log",
     "start_windowed_levels",
     "start_level_alerts",
     "start_stream_dedup",
