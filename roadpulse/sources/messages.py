@@ -24,8 +24,6 @@ from roadpulse.schemas import READING_SCHEMA
 _CORRUPT = "_corrupt_record"
 _TEXT_FIELDS = tuple(f.name for f in READING_SCHEMA if isinstance(f.dataType, T.StringType))
 _DECODE_SCHEMA = T.StructType().add("values", T.ArrayType(READING_SCHEMA)).add(_CORRUPT, T.StringType())
-# As variants, text fields keep the type that they had in JSON.
-_TYPES_SCHEMA = T.StructType([T.StructField(f, T.VariantType()) for f in _TEXT_FIELDS])
 # What a number, boolean, list or object looks like when it is read as text.
 _NOT_TEXT = r"(?s)^(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false|[\[{].*)$"
 _DECODE_OPTIONS = {
@@ -61,7 +59,7 @@ def _fields_from_parse(parsed: Column, text: Column) -> Column:
     def typed(field: T.StructField) -> Column:
         value = F.get(values, F.lit(1))[field.name]
         if field.name in _TEXT_FIELDS:
-            kind = F.schema_of_variant(F.from_json(text, _TYPES_SCHEMA)[field.name])
+            kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field.name}", "variant"))
             return F.when(~value.rlike(_NOT_TEXT), value).when(kind == "STRING", value)
         if isinstance(field.dataType, T.DoubleType):
             word = F.get_json_object(text, f"$.{field.name}")
