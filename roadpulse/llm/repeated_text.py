@@ -5,163 +5,201 @@ holds a whole block of half its size wherever blocks begin, so it is enough to
 index the blocks of each document that lie end to end:
 
 1. Every rolling run of a block's size is probed against the indexed blocks of
-   other documents. The hash is short; a chance hit costs a little work later.
-2. Around each hit, on both sides, the windows that hold it are hashed in full
-   (64 bits and more) and matched exactly. Windows that match one after another
-   are the extension of the hit to the whole repeated passage.
+   all documents. The hash is short; a chance hit costs a little work later.
+2. The windows around each hit are hashed in full (64 bits) and matched exactly.
+   Windows that match one after another are the extension of the hit to the whole
+   repeated passage.
 3. A word goes if a window over it also starts in a document with a smaller id.
 
-Windows are judged on the input texts. Hashes travel packed: one row holds those
-of a few thousand words for one bin of the hash space. The number of bins follows
-the corpus, so a bin's size does not.
+Windows are judged on the input texts. Documents are dealt to parts of a few
+megabytes. A part sends each of its hashes once, however often its texts repeat it,
+to the bin that has this range of hashes, and gets back those that other parts
+share. So a passage that a third of all documents hold costs a bin one entry a part.
+The numbers of parts and bins follow the corpus; their sizes do not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from roadpulse.llm.tables import read_corpus
-from roadpulse.llm.words import mixed, window_hashes, word_slices
+from roadpulse.llm.words import Words, window_hashes, word_slices
 
+#: Documents of about so many bytes are handled together.
+PART_BYTES = 8_000_000
 #: About so many hashes are matched at a time.
-BIN_HASHES = 3_000_000
-PACKED = "bin int, docs array<long>, bounds array<int>, hashes binary, places binary"
+BIN_HASHES = 2_000_000
+SENT = "bin int, part int, hashes binary, notes binary"
+SHARED = "part int, hashes binary"
 
 
-def packed(values: np.ndarray, width: int) -> bytes:
-    """The lowest `width` bytes of each value, first all first bytes and so on, which compresses well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """The values' bytes, first all first bytes and so on, which compresses well where values ascend."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def unpacked(data: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(data) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
-    return out.view("<u8").ravel()
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def by_bin(docs: np.ndarray, bounds: np.ndarray, hashes: np.ndarray, places: np.ndarray, bins: int, width: int) -> pa.RecordBatch:
-    """Rows of PACKED for hashes that begin at words `places`; text i has the words bounds[i] to bounds[i + 1]."""
-    home = (hashes >> np.uint64(32)) % np.uint64(bins)
-    order = np.argsort(home, kind="stable")
-    edges = np.searchsorted(home[order], np.arange(bins + 1, dtype=np.uint64))
-    some = np.flatnonzero(np.diff(edges))
-    parts = [order[edges[b] : edges[b + 1]] for b in some]
-    mine = mixed(hashes)
-    same = lambda values, kind: pa.array([values] * len(some), pa.list_(kind))
-    return pa.record_batch([pa.array(some, pa.int32()), same(docs, pa.int64()), same(bounds, pa.int32()), pa.array([packed(mine[p], width) for p in parts], pa.binary()), pa.array([packed(places[p], 4) for p in parts], pa.binary())], ["bin", "docs", "bounds", "hashes", "places"])
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in `known`, which ascends."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
 
 
-def matched(rows: DataFrame, width: int, every: int, sources: bool) -> DataFrame:
-    """Places of each document (doc_id, places) whose hash a smaller document has at a multiple of `every` words.
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the values, ties as they come, and where each distinct value begins in it."""
+    order = np.argsort(values, kind="stable")
+    return order, np.flatnonzero(np.diff(values[order], prepend=~values[order[:1]]))
 
-    sources: also places at such multiples whose hash a larger document has.
+
+def hashed(slices: list[Words], size: int, starts: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and place in the text of each run of `size` words; starts: only of those that begin at these words."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for i, words in enumerate(slices):
+        at = words.windows(size) if starts is None else starts[i]
+        text = np.searchsorted(words.bounds, at, "right") - 1
+        found.append((window_hashes(words.hashes(), size)[at], text + words.first, at - words.bounds[text]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def to_bins(part: int, hashes: np.ndarray, notes: np.ndarray, bits: int, bins: int) -> pa.Table:
+    """Rows of SENT for distinct, ascending hashes of `bits` bits; each bin has a range of them."""
+    home = ((hashes << np.uint64(64 - bits)) >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)
+    edges = np.flatnonzero(np.r_[True, home[1:] != home[:-1], True]) if len(home) else np.zeros(1, np.int64)
+    cut = lambda values: pa.array([packed(values[a:b]) for a, b in zip(edges, edges[1:], strict=False)], pa.binary())
+    return pa.table([pa.array(home[edges[:-1]], pa.int32()), pa.array(np.full(len(edges) - 1, part), pa.int32()), cut(hashes), cut(notes)], ["bin", "part", "hashes", "notes"])
+
+
+def shared_hashes(sent: DataFrame, kind: type, chosen: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Rows of SHARED with the hashes that `chosen` picks.
+
+    It gets the notes (of this kind) of all hashes of a bin in ascending order and where
+    each distinct hash begins, and says which entries to send back to their parts.
     """
 
-    def search(table: pa.Table) -> pa.Table:
-        hashes, places, owners, ids = [], [], [], [np.zeros(0, np.int64)]
-        for docs, bounds, h, p in zip(*(table.column(c) for c in ("docs", "bounds", "hashes", "places")), strict=True):
-            docs, bounds, at = docs.values.to_numpy(), bounds.values.to_numpy(), unpacked(p.as_py(), 4).astype(np.int64)
-            owner = np.searchsorted(bounds, at, "right") - 1
-            hashes.append(unpacked(h.as_py(), width))
-            places.append((at - bounds[owner]).astype(np.int32))
-            owners.append((owner + sum(map(len, ids))).astype(np.int32))
-            ids.append(docs)
-        ids, hashes, places, owners = map(np.concatenate, (ids, hashes, places, owners))
-        order = np.argsort(hashes)
-        hashes, places, owners = hashes[order], places[order], owners[order]
-        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        doc, indexed = ids[owners], places % every == 0
-        group = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(hashes)]))
-        hit = np.minimum.reduceat(np.where(indexed, doc, np.iinfo(np.int64).max), first)[group] < doc
-        if sources:
-            hit |= indexed & (np.maximum.reduceat(doc, first)[group] > doc)
-        at = np.flatnonzero(hit)
-        at = at[np.argsort(owners[at], kind="stable")]
-        edges = np.flatnonzero(np.r_[True, np.diff(owners[at]) != 0, True]) if len(at) else np.zeros(1, np.int64)
-        return pa.table([pa.array(doc[at][edges[:-1]]), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(places[at]))], ["doc_id", "places"])
-
-    found = rows.groupBy("bin").applyInArrow(lambda t: search(t), "doc_id long, places array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    def match(table: pa.Table) -> pa.Table:
+        hashes = [unpacked(x.as_py(), np.uint64) for x in table.column("hashes")]
+        sender = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(x) for x in hashes])
+        hashes = np.concatenate(hashes)
+        order, first = grouped(hashes)
+        notes = np.concatenate([unpacked(x.as_py(), kind) for x in table.column("notes")])[order]
+        back = np.zeros(len(hashes), bool)
+        back[order] = chosen(notes, first)
+        edges = np.searchsorted(sender[back], np.arange(len(table) + 1))
+        found = [packed(hashes[back][a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+        return pa.table([table.column("part"), pa.array(found, pa.binary())], ["part", "hashes"]).filter(pa.array(np.diff(edges) > 0))
 
+    return sent.groupBy("bin").applyInArrow(lambda table: match(table), SHARED)
 
-def covered(places: np.ndarray, size: int, length: int) -> np.ndarray:
-    """Which of `length` positions lie in a run of `size` that begins at one of the places."""
-    steps = np.zeros(length + size + 1, np.int32)
-    np.add.at(steps, places, 1)
-    np.add.at(steps, places + size, -1)
-    return np.cumsum(steps)[:length] > 0
 
+def received(table: pa.Table) -> np.ndarray:
+    """All hashes of rows of SHARED, ascending."""
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *(unpacked(x.as_py(), np.uint64) for x in table.column("hashes"))]))
 
-def bins_for(docs: DataFrame) -> int:
-    """Number of bins that leaves about BIN_HASHES hashes to each, a word having 6 bytes."""
-    return 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6 / BIN_HASHES)
 
+def known_blocks(notes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Blocks that are indexed somewhere (1) and in two documents, of one part (2) or of several."""
+    sizes = np.diff(np.r_[first, len(notes)])
+    any_note = np.bitwise_or.reduceat(notes, first)
+    return np.repeat((any_note & 1 > 0) & ((any_note & 2 > 0) | (sizes > 1)), sizes)
 
-def repeated_windows(docs: DataFrame, bins: int, window: int = 13) -> DataFrame:
-    """Starts (doc_id, places) of the windows of each document that also start in a smaller one.
 
-    docs: doc_id (long, unique, not null) and text.
-    """
-    block = (window + 1) // 2
+def not_first(notes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Windows that start in a document with a smaller id than the part's own smallest, which is the note."""
+    return notes > np.repeat(np.minimum.reduceat(notes, first), np.diff(np.r_[first, len(notes)]))
+
 
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for part in word_slices(batch.column(1)):
-                at = part.windows(block)
-                yield by_bin(ids[part.first : part.first + len(part.bounds) - 1], part.bounds, window_hashes(part.hashes(), block)[at], at, bins, 3)
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, hits = batch.column(0).to_numpy(), batch.column(2)
-            for part in word_slices(batch.column(1)):
-                n = len(part.bounds) - 1
-                near = np.zeros(len(part.starts) + 1, bool)
-                for i in range(n):
-                    a, b = part.bounds[i : i + 2]
-                    # A hit at q lies in the windows that begin up to window - block words before it.
-                    back = b - a - 1 - hits[part.first + i].values.to_numpy()
-                    near[a:b] = covered(back, window - block + 1, b - a)[::-1]
-                at = part.windows(window)
-                at = at[near[at]]
-                yield by_bin(ids[part.first : part.first + n], part.bounds, window_hashes(part.hashes(), window)[at], at, bins, 8)
-
-    hits = matched(docs.select("doc_id", "text").mapInArrow(probes, PACKED), 3, block, sources=True)
-    return matched(docs.join(hits, "doc_id").select("doc_id", "text", "places").mapInArrow(windows, PACKED), 8, 1, sources=False)
+def covered(places: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Which of `length` positions lie in a run of `size` that begins at one of the places, each given once."""
+    steps = np.zeros(length + size + 1, np.int32)
+    steps[places] += 1
+    steps[places + size] -= 1
+    return np.cumsum(steps)[:length] > 0
 
 
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Add `n_words`, `n_removed` and `text_left` (the other words, joined by blanks) to each document.
 
-    A null text has no words and leaves an empty one. doc_id must be unique; rows
-    without one are left out.
+    docs has doc_id (a whole number) and text; columns with the names of the new ones are
+    replaced. A null text has no words and leaves an empty one. A null id counts as larger
+    than all others. Rows with the same id are no repeats of each other.
     """
-    bins = bins_for(docs)
-    # All steps read the same shuffled texts; the filter is the one that joins add.
-    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id is not null").repartition(F.col("doc_id"))
-
-    @F.arrow_udf(StructType().add("n_words", IntegerType()).add("n_removed", IntegerType()).add("text_left", StringType()))
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        words, removed, left = [], [], []
-        for part in word_slices(texts):
-            for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:], strict=False)):
-                starts = places[part.first + i].values
-                gone = covered(starts.to_numpy(), window, b - a) if starts is not None and len(starts) else np.zeros(b - a, bool)
-                keep = np.flatnonzero(~gone) + a
-                data = part.data[part.texts[i] : part.texts[i + 1]].tobytes()
-                words.append(b - a)
-                removed.append(int(gone.sum()))
-                left.append(b" ".join([data[s:e] for s, e in zip((part.starts[keep] - part.texts[i]).tolist(), (part.ends[keep] - part.texts[i]).tolist(), strict=True)]).decode())
-        return pa.StructArray.from_arrays([pa.array(words, pa.int32()), pa.array(removed, pa.int32()), pa.array(left, pa.string())], ["n_words", "n_removed", "text_left"])
-
-    starts = repeated_windows(docs.select("doc_id", "text"), bins, window).withColumnRenamed("places", "_places")
-    return docs.join(starts, "doc_id", "left").withColumn("_cut", cut(F.col("text"), F.coalesce("_places", F.array().cast(ArrayType(IntegerType()))))).select(*docs.columns, "_cut.*")
+    block = (window + 1) // 2
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A word has about 6 bytes.
+    parts, bins = 1 + size // PART_BYTES, 1 + size // 6 // BIN_HASHES
+    # Few enough bits for small rows, and enough to make chance hits rare in a full bin.
+    bits = min(64, 24 + bins.bit_length())
+
+    added = StructType().add("n_words", IntegerType()).add("n_removed", IntegerType()).add("text_left", StringType())
+    names = [c for c in docs.columns if c not in added.names]
+    column = lambda c: F.col(f"`{c}`")
+    rest = F.struct(*[column(c) for c in names if c != "text"]).alias("rest")
+    number = F.col("doc_id").cast("long")
+    part = F.pmod(F.xxhash64(number, "text"), F.lit(parts)).cast("int").alias("part")
+    # All steps read the same shuffled texts.
+    texts = docs.select(part, F.coalesce(number, F.lit((1 << 63) - 1)).alias("id"), F.col("text").cast("string").alias("text"), rest).repartition("part")
+
+    def short(hashes: np.ndarray) -> np.ndarray:
+        return hashes >> np.uint64(64 - bits)
+
+    def blocks(table: pa.Table) -> pa.Table:
+        hashes, text, place = hashed(list(word_slices(table.column("text"))), block)
+        hashes = short(hashes)
+        order, first = grouped(hashes)
+        if not len(first):
+            return to_bins(0, hashes, np.zeros(0, np.uint8), bits, bins)
+        last = np.r_[first[1:], len(order)] - 1
+        notes = np.bitwise_or.reduceat((place % block == 0)[order].astype(np.uint8), first) | (text[order[first]] != text[order[last]]) * np.uint8(2)
+        return to_bins(table.column("part")[0].as_py(), hashes[order[first]], notes, bits, bins)
+
+    def windows(table: pa.Table, blocks: pa.Table) -> pa.Table:
+        known, slices, near = received(blocks), list(word_slices(table.column("text"))), []
+        for words in slices:
+            at, hits = words.windows(block), np.zeros(len(words.starts) + 1, np.int32)
+            hits[at + 1] = among(short(window_hashes(words.hashes(), block)[at]), known)
+            hits, at = np.cumsum(hits), words.windows(window)
+            near.append(at[hits[at + window - block + 1] > hits[at]])
+        hashes, text, _ = hashed(slices, window, near)
+        order, first = grouped(hashes)
+        if not len(first):
+            return to_bins(0, hashes, np.zeros(0, np.int64), 64, bins)
+        smallest = np.minimum.reduceat(table.column("id").to_numpy()[text[order]], first)
+        return to_bins(table.column("part")[0].as_py(), hashes[order[first]], smallest, 64, bins)
+
+    def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
+        slices, ids = list(word_slices(table.column("text"))), table.column("id").to_numpy()
+        hashes, text, place = hashed(slices, window)
+        gone = among(hashes, received(repeats))
+        order, first = grouped(hashes)
+        if len(first):
+            gone[order] |= not_first(ids[text[order]], first)
+        place, edges = place[gone], np.searchsorted(text[gone], np.arange(len(ids) + 1))
+        n_words, n_removed, left = [], [], []
+        for words in slices:
+            for i, (a, b) in enumerate(zip(words.bounds, words.bounds[1:], strict=False)):
+                row = words.first + i
+                keep = ~covered(place[edges[row] : edges[row + 1]], window, b - a)
+                n_words.append(b - a)
+                n_removed.append(b - a - int(keep.sum()))
+                data, shift = words.data[words.texts[i] : words.texts[i + 1]].tobytes(), words.texts[i]
+                kept = zip((words.starts[a:b][keep] - shift).tolist(), (words.ends[a:b][keep] - shift).tolist(), strict=True)
+                left.append(b" ".join([data[s:e] for s, e in kept]).decode())
+        columns = [table.column("text"), table.column("rest"), pa.array(n_words, pa.int32()), pa.array(n_removed, pa.int32()), pa.array(left, pa.string())]
+        return pa.table(columns, ["text", "rest", *added.names])
+
+    by_part = texts.groupBy("part")
+    near = shared_hashes(by_part.applyInArrow(lambda table: blocks(table), SENT), np.uint8, known_blocks)
+    repeats = shared_hashes(by_part.cogroup(near.groupBy("part")).applyInArrow(lambda table, found: windows(table, found), SENT), np.int64, not_first)
+    result = by_part.cogroup(repeats.groupBy("part")).applyInArrow(lambda table, found: cut(table, found), StructType([texts.schema["text"], texts.schema["rest"], *added]))
+    return result.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in names], *added.names)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

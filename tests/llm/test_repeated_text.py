@@ -27,9 +27,19 @@ def test_equals_comparing_all_windows(spark, monkeypatch):
             at = chance.randrange(len(passage))
             words += passage[at // 3 :] + [word() for _ in range(chance.randrange(9))]
         rows.append((i * 7 % 80, chance.choice([" ", "\n"]).join(words)))
-    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, places int")
-    for size in (3_000_000, 100):  # one bin and several
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, part int")
+    for size in (2_000_000, 400):  # everything at once, and several parts and bins
         monkeypatch.setattr("roadpulse.llm.repeated_text.BIN_HASHES", size)
+        monkeypatch.setattr("roadpulse.llm.repeated_text.PART_BYTES", size)
         got = {r.doc_id: (r.n_words, r.n_removed, r.text_left) for r in without_repeats(docs).collect()}
         assert got == expected(rows, 13)
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_missing_and_repeated_ids_and_taken_names(spark, monkeypatch):
+    monkeypatch.setattr("roadpulse.llm.repeated_text.PART_BYTES", 100)
+    text = " ".join(f"w{i}" for i in range(15))
+    rows = [(1, text, "a"), (1, text, "b"), (2, text + " end", "c"), (None, "new " + text, "d"), (None, None, "e"), (0, "w1", None)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id int, text string, n_words string"))
+    assert got.columns == ["doc_id", "text", "n_words", "n_removed", "text_left"]
+    assert sorted(tuple(r)[2:] for r in got.collect()) == sorted([(15, 0, text), (15, 0, text), (16, 15, "end"), (16, 15, "new"), (0, 0, ""), (1, 0, "w1")])
