@@ -190,19 +190,27 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     Documents are passed on a few hundred at a time, which bounds memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    plain = docs.withColumn("_text", F.col(text).cast("string")).select(*[F.col(f"`{c}`") for c in docs.columns if c != ids], "_text")
+    kept = [c for c in docs.columns if c != ids]
+    columns = [F.col(f"`{c}`") for c in kept]
+    # Texts are most of a row's bytes, so they travel once unless they have to be converted.
+    if text in kept and docs.schema[text].dataType == StringType():
+        source = kept.index(text)
+    else:
+        source = len(kept)
+        columns.append(F.col(text).cast("string").alias("_text"))
+    plain = docs.select(*columns)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _chunks(shared.value)
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
-                found = chunks.encode(part.column(part.num_columns - 1).to_pylist())
+                found = chunks.encode(part.column(source).to_pylist())
                 offsets = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.record_batch([*part.columns[:-1], lists], [*part.schema.names[:-1], ids])
+                yield pa.record_batch([*part.columns[: len(kept)], lists], [*kept, ids])
 
-    schema = StructType([*plain.schema.fields[:-1], StructField(ids, ArrayType(IntegerType()))])
+    schema = StructType([*plain.schema.fields[: len(kept)], StructField(ids, ArrayType(IntegerType()))])
     return plain.mapInArrow(encoded, schema)
 
 
