@@ -20,6 +20,7 @@ from roadpulse.operators import history
 from roadpulse.operators.areas import areas
 from roadpulse.operators.dedup import dedup_messages as dedup_op
 from roadpulse.operators.dedup import first_deliveries
+from roadpulse.operators.incidents import incidents
 from roadpulse.operators.latest import latest_values
 from roadpulse.operators.ranks import nearest_rank
 from roadpulse.operators.trend import level_mix, network_trend, state_mean, state_series
@@ -31,6 +32,7 @@ from roadpulse.sources.messages import (
     with_event_time,
 )
 from roadpulse.sources.messages import invalid_messages as invalid_op
+from roadpulse.sources.messages import message_fields as fields_op
 from roadpulse.session import reuse
 from roadpulse.sources.tables import read_table
 
@@ -82,6 +84,10 @@ def invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_op(messages(spark, data_dir))
 
 
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fields_op(messages(spark, data_dir))
+
+
 def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_op(messages(spark, data_dir)).drop("msg_value")
 
@@ -189,13 +195,17 @@ def stale_locations(spark: SparkSession, data_dir: str, max_age_seconds: int = 3
     ).filter(age_us > F.lit(max_age_seconds * 1_000_000))
 
 
+def known_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites with finite coordinates."""
+    known = (F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf"))
+    return read_table(spark, data_dir, "sites").filter(known).select("location", "lat", "lon")
+
+
 def congestion_areas(spark: SparkSession, data_dir: str, reach_km: float = 3.0) -> DataFrame:
     """Heavily congested locations, grouped where they lie close together:
     one large jam is one area. ``area`` is its smallest location name."""
     congested = latest_snapshot(spark, data_dir).filter(F.col("congestion_level") == HIGH).select("location")
-    known = (F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf"))
-    sites = read_table(spark, data_dir, "sites").filter(known).select("location", "lat", "lon")
-    found = reuse(areas(congested.join(sites, "location"), reach_km))
+    found = reuse(areas(congested.join(known_places(spark, data_dir), "location"), reach_km))
     sizes = found.groupBy("area").agg(F.count(F.lit(1)).alias("area_size"))
     return found.join(sizes, "area").select("location", "area", "area_size", "lat", "lon")
 
@@ -309,10 +319,21 @@ def freeflow_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.filter((F.col("distinct_values") > 1) | (F.col("zero_readings") > 0))
 
 
+def freeflow_calibration(spark: SparkSession, data_dir: str, share_percent: int = 85) -> DataFrame:
+    """Every reading judged by the speed that ``share_percent`` of its location's readings
+    don't exceed, in place of the free-flow speed that the provider sent."""
+    return history.calibrated(classify_messages(first_deliveries(messages(spark, data_dir))), share_percent)
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.congestion_episodes(first_timed_readings(spark, data_dir), topic_order_key())
 
 
+def congestion_incidents(spark: SparkSession, data_dir: str, reach_km: float = 1.0) -> DataFrame:
+    """Congestion episodes of nearby locations, joined into incidents where they overlap in time."""
+    return incidents(congestion_episodes(spark, data_dir).join(known_places(spark, data_dir), "location"), reach_km)
+
+
 def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.level_transitions(first_timed_readings(spark, data_dir), topic_order_key())
 

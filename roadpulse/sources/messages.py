@@ -26,6 +26,8 @@ _TEXT_FIELDS = tuple(f.name for f in READING_SCHEMA if isinstance(f.dataType, T.
 _DECODE_SCHEMA = T.StructType().add("values", T.ArrayType(READING_SCHEMA)).add(_CORRUPT, T.StringType())
 # What a number, boolean, list or object looks like when it is read as text.
 _NOT_TEXT = r"(?s)^(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false|[\[{].*)$"
+# A JSON text; possessive repeats keep long ones off the stack.
+_JSON_TEXT = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -136,6 +138,40 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "msg_value")
 
 
+def message_fields(messages: DataFrame) -> DataFrame:
+    """The fields and kinds of value that senders use, with the number of messages and of
+    values that the classifier's schema loses.
+
+    Each text in a message gets a letter in front, so that it can't be taken for a number,
+    object or constant once all values are read as text."""
+    decoded = decode_messages(messages, keep=("msg_ts", "msg_value")).filter(~F.col("reason").eqNullSafe(F.lit(NOT_JSON)))
+    marked = F.regexp_replace(F.col("msg_value").cast("string"), _JSON_TEXT, '"s$1"')
+    options = {k: v for k, v in _DECODE_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    empty = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in READING_FIELDS if f != "congestion_level"]))
+    read = with_computed_once(decoded, ["msg_ts"], _fields=F.from_json(marked, "map<string,string>", options), _empty=empty)
+
+    def kind(value: Column) -> Column:
+        return (
+            F.when(value.isNull(), F.lit("null"))
+            .when(value.startswith("s"), F.lit("string"))
+            .when(value.startswith("{"), F.lit("object"))
+            .when(value.startswith("["), F.lit("array"))
+            .when(value.isin("true", "false"), F.lit("boolean"))
+            .when(value.rlike("^-?[0-9]+$"), F.lit("integer"))
+            .otherwise(F.lit("decimal"))
+        )
+
+    entry = lambda field, kind: F.struct(field.alias("field"), kind.alias("kind"))
+    sent = F.transform(F.map_entries("_fields"), lambda e: entry(F.substring(e["key"], F.lit(2), F.length(e["key"])), kind(e["value"])))
+    names = F.transform(F.map_keys("_fields"), lambda k: F.substring(k, F.lit(2), F.length(k)))
+    absent = F.transform(F.array_except(F.array(*map(F.lit, READING_FIELDS)), names), lambda f: entry(f, F.lit("absent")))
+    rows = read.select("msg_ts", "_empty", F.inline(F.array_distinct(F.concat(sent, absent))))
+    lost = F.array_contains(F.col("_empty"), F.col("field")) & ~F.col("kind").isin("null", "absent")
+    return rows.groupBy("field", "kind").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(lost).alias("lost"), F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen")
+    )
+
+
 def with_event_time(readings: DataFrame, name: str = "event_time") -> DataFrame:
     """Add the parsed payload time (null when the text does not parse)."""
     return readings.withColumn(name, parse_iso_local(F.col("timestamp")))
