@@ -24,3 +24,7 @@ def test_each_message_is_checked_once(spark, sf0001):
 
 def test_forecast_decodes_its_history_once(spark, sf0001):
     assert "from_json" not in plan_of(forecast.congestion_forecast(spark, sf0001))
+
+
+def test_profile_decodes_its_history_once(spark, sf0001):
+    assert "from_json" not in plan_of(topic.hour_of_day_profile(spark, sf0001))
