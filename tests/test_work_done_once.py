@@ -28,3 +28,7 @@ def test_forecast_decodes_its_history_once(spark, sf0001):
 
 def test_profile_decodes_its_history_once(spark, sf0001):
     assert "from_json" not in plan_of(topic.hour_of_day_profile(spark, sf0001))
+
+
+def test_anomalies_decode_their_history_once(spark, sf0001):
+    assert "from_json" not in plan_of(topic.speed_anomalies(spark, sf0001))
