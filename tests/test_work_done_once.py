@@ -32,3 +32,11 @@ def test_profile_decodes_its_history_once(spark, sf0001):
 
 def test_anomalies_decode_their_history_once(spark, sf0001):
     assert "from_json" not in plan_of(topic.speed_anomalies(spark, sf0001))
+
+
+def test_backtest_decodes_its_history_once(spark, sf0001, monkeypatch):
+    seen = []
+    replay = forecast.replay_forecasts
+    monkeypatch.setattr(forecast, "replay_forecasts", lambda readings, *a: seen.append(plan_of(readings)) or replay(readings, *a))
+    forecast.forecast_backtest(spark, sf0001)
+    assert len(seen) == 1 and "from_json" not in seen[0]
