@@ -40,3 +40,17 @@ def test_backtest_decodes_its_history_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(forecast, "replay_forecasts", lambda readings, *a: seen.append(plan_of(readings)) or replay(readings, *a))
     forecast.forecast_backtest(spark, sf0001)
     assert len(seen) == 1 and "from_json" not in seen[0]
+
+
+@pytest.mark.parametrize("step", [
+    lambda df: with_neighbour(df, "k", "t", "day", ["v"], "out"),
+    lambda df: running_last_non_null(df, "k", "t", "day", ["v"]),
+    lambda df: running_max(df, "k", ["t"], "day", F.col("v"), "out"),
+    lambda df: run_ids(df, "k", "t", "day", F.col("v") > 0),
+])
+def test_summaries_of_buckets_are_not_broadcast(spark, step):
+    df = spark.range(20).select((F.col("id") % 2).alias("k"), F.col("id").alias("t"), (F.col("id") / 5).cast("int").alias("day"), F.col("id").alias("v"))
+    out = step(df)
+    assert out.count() == 20
+    plan = plan_of(out)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
