@@ -54,3 +54,7 @@ def test_summaries_of_buckets_are_not_broadcast(spark, step):
     assert out.count() == 20
     plan = plan_of(out)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_episodes_sort_only_the_columns_they_need(spark, sf0001):
+    assert "confidence" not in plan_of(topic.congestion_episodes(spark, sf0001))
