@@ -42,6 +42,26 @@ def test_backtest_decodes_its_history_once(spark, sf0001, monkeypatch):
     assert len(seen) == 1 and "from_json" not in seen[0]
 
 
+def test_history_and_undated_readings_are_decoded_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        calls.add(1)
+        return value
+
+    # Two readings made up for the test; the second has no readable time.
+    rows = spark.createDataFrame(
+        [("A", dt.datetime(2026, 3, 2), 1), ("B", None, 2)], "location string, event_time timestamp_ntz, standing int"
+    )
+    others = {c: F.lit(None).cast(t) for c, t in dict(vehicles="double", congestion_level="string", current_speed="double", freeflow_speed="double", ratio="double", confidence="double", timestamp="string").items()}
+    rows = rows.withColumns({**others, "source": counted.asNondeterministic()("location")})
+    found = maintenance.merge_history(rows, str(tmp_path / "out")).collect()
+    assert [(r.location, r.source, r.copies) for r in found] == [("A", "A", 1)]
+    assert [r.location for r in spark.read.parquet(str(tmp_path / "out" / "undated")).collect()] == ["B"]
+    assert calls.value == 2
+
+
 @pytest.mark.parametrize("step", [
     lambda df: with_neighbour(df, "k", "t", "day", ["v"], "out"),
     lambda df: running_last_non_null(df, "k", "t", "day", ["v"]),
