@@ -62,6 +62,15 @@ def test_history_and_undated_readings_are_decoded_once(spark, tmp_path):
     assert calls.value == 2
 
 
+def test_a_merge_reads_its_own_day_only(spark, sf0001, monkeypatch):
+    seen = []
+    merge = maintenance.merge_snapshot_batch
+    monkeypatch.setattr(maintenance, "merge_snapshot_batch", lambda s, t, batch, v: seen.append(plan_of(batch)) or merge(s, t, batch, v))
+    maintenance.snapshot_merge(spark, sf0001, dt.datetime(2026, 3, 28))
+    assert len(seen) > 1
+    assert all("PartitionFilters: [isnotnull(_day" in plan for plan in seen[1:])
+
+
 @pytest.mark.parametrize("step", [
     lambda df: with_neighbour(df, "k", "t", "day", ["v"], "out"),
     lambda df: running_last_non_null(df, "k", "t", "day", ["v"]),
