@@ -71,6 +71,14 @@ def test_a_merge_reads_its_own_day_only(spark, sf0001, monkeypatch):
     assert all("PartitionFilters: [isnotnull(_day" in plan for plan in seen[1:])
 
 
+def test_many_tasks_can_share_a_landed_day(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "ROW_GROUP_BYTES", 2**14)
+    messages = read_table(spark, sf0001, "traffic_messages").withColumn("msg_ts", F.lit(dt.datetime(2026, 3, 2)).cast("timestamp_ntz"))
+    streams.classify_by_day(spark, messages, str(tmp_path))
+    (landed,) = glob.glob(f"{tmp_path}/landed/*/*.parquet")
+    assert pq.ParquetFile(landed).metadata.num_row_groups > 1
+
+
 @pytest.mark.parametrize("step", [
     lambda df: with_neighbour(df, "k", "t", "day", ["v"], "out"),
     lambda df: running_last_non_null(df, "k", "t", "day", ["v"]),
