@@ -239,6 +239,11 @@ def fit(docs: DataFrame, key: Column, text: str = "text", texts: int = TRAINING_
     return learn([[Token(0, 0, **t) for t in row] for row in table.column(0).to_pylist()])
 
 
+def all_spans(text: str, base: list[Span], field: Field) -> list[Span]:
+    """The spans that patterns found and those that the field adds, by kind and start."""
+    return sorted({*base, *added_spans(text, base, field)}, key=lambda s: (KINDS.index(s[0]), *s[1:]))
+
+
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", "long").add("end", "long"))
 
 
@@ -252,7 +257,7 @@ def find_personal_data(docs: DataFrame, field: Field, text: str = "text") -> Dat
         for value in texts:
             text = value.as_py() or ""
             base = pattern_spans(text)
-            every = sorted({*base, *added_spans(text, base, shared.value)}, key=lambda s: (KINDS.index(s[0]), *s[1:]))
+            every = all_spans(text, base, shared.value)
             rows.append({"patterns": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in base], "all": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in every]})
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         return pa.array(rows, pa.struct([("patterns", kind), ("all", kind)]))
@@ -265,22 +270,25 @@ def mask_personal_data(docs: DataFrame, field: Field) -> DataFrame:
 
     Of a span that begins inside another, what goes on past the other's end is replaced too.
 
-    Other columns stay; `n_chars`, if present, becomes the new length.
+    Other columns stay; `n_chars`, if present, becomes the new length. Spans are found and
+    replaced in one step: each further Python step of a task needs a worker of its own, which
+    keeps its memory afterwards.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.arrow_udf(StringType())
-    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def masked(texts: pa.Array) -> pa.Array:
         out = []
-        for text, found in zip(texts, spans, strict=True):
-            text, parts, done = text.as_py(), [], 0
-            for s in sorted(found.as_py() or [], key=lambda s: (s["start"], -s["end"])):
-                if s["end"] > done:
-                    parts += [text[done : s["start"]], f"<{s['kind']}>"]
-                    done = s["end"]
+        for value in texts:
+            text, parts, done = value.as_py(), [], 0
+            for kind, start, end in sorted(all_spans(text, pattern_spans(text), shared.value) if text else [], key=lambda s: (s[1], -s[2])):
+                if end > done:
+                    parts += [text[done:start], f"<{kind}>"]
+                    done = end
             out.append(text if text is None else "".join(parts) + text[done:])
         return pa.array(out, pa.string())
 
-    out = find_personal_data(docs, field).withColumn("text", masked("text", "personal_data"))
+    out = docs.withColumn("text", masked(F.col("text").cast("string")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

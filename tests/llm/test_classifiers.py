@@ -71,3 +71,10 @@ def test_personal_data_in_other_forms(spark):
     again = personal_data.Field(field.features, field.chain, 6.0)  # repeats must agree
     spans = personal_data.pattern_spans(text)
     assert ("phone", 26, 40) in personal_data.added_spans(text, spans, again)
+
+
+def test_personal_data_is_masked_in_one_python_step(spark):
+    docs = spark.createDataFrame([(1, "Tel +49 30 1234567 now", 22)], "doc_id long, text string, n_chars long")  # a made-up number
+    masked = personal_data.mask_personal_data(docs, personal_data.fit(docs, docs["doc_id"]))
+    assert masked._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert tuple(masked.first()) == (1, "Tel <phone> now", 15)
